@@ -12,15 +12,20 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from valuescope.operators import fiscal, prices as px, screens, statements, universe
 from valuescope.operators.fiscal import DEFAULT_AS_OF
 from valuescope.plans import line_items, quarantine, wide
-from valuescope.session import apply_conf
+from valuescope.plans.staging import stage
+from valuescope.session import apply_conf, new_work_dir
 from valuescope.sources import documents
 from valuescope.sources.tables import read_table
 
 
+_STAGED: dict[tuple, DataFrame] = {}
+
+
 class Tables:
     """The raw input tables of one folder, read with their declared schemas."""
 
@@ -29,11 +34,25 @@ class Tables:
         self.spark, self.base_dir = spark, base_dir
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
 
+    @property
+    def rows(self) -> DataFrame:
+        """Document rows of the newest downloads, parsed once and staged as Parquet.
+
+        A session reuses the staged rows while the input files are unchanged.
+        """
+        docs = self.fundamental_docs
+        key = (self.spark.sparkContext.applicationId, self.base_dir, tuple(sorted(docs.inputFiles())))
+        if key not in _STAGED:
+            _STAGED[key] = stage(self.spark, documents.document_rows(docs), "document-rows")
+        return _STAGED[key]
+
 
 def _parsed(t: Tables) -> DataFrame:
-    return documents.latest_parsed_documents(t.fundamental_docs)
+    return t.rows
 
 
 # Sources and the universe ----------------------------------------------------
@@ -47,7 +66,7 @@ def filter_common_stock(spark, base_dir):
 
 
 def latest_fundamentals_docs(spark, base_dir):
-    return documents.latest_fundamentals_docs(Tables(spark, base_dir).fundamental_docs)
+    return documents.latest_fundamentals_docs(Tables(spark, base_dir).rows)
 
 
 # Statements and earnings -----------------------------------------------------
@@ -125,7 +144,6 @@ def price_history_quality(spark, base_dir):
 
 
 def _periods(t: Tables) -> DataFrame:
-    from pyspark.sql import functions as F
     return (statements.join_statements(_parsed(t)).select("symbol", "period_type", "date")
             .where(F.col("date").isNotNull()).distinct())
 
@@ -144,22 +162,22 @@ def join_price_asof(spark, base_dir, lookback_days: int = px.DEFAULT_LOOKBACK_DA
 
 def fundamentals_wide(spark, base_dir):
     t = Tables(spark, base_dir)
-    return wide.fundamentals_wide(t.fundamental_docs, t.eod_prices)
+    return wide.fundamentals_wide(t.rows, t.eod_prices)
 
 
 def fundamentals_line_items(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
-    return line_items.fundamentals_line_items(Tables(spark, base_dir).fundamental_docs, as_of)
+    return line_items.fundamentals_line_items(Tables(spark, base_dir).rows, as_of)
 
 
 def quarantine_bad_symbols(spark, base_dir):
     t = Tables(spark, base_dir)
-    return quarantine.quarantine_bad_symbols(t.fundamental_docs, t.eod_prices, t.listings)
+    return quarantine.quarantine_bad_symbols(t.rows, t.eod_prices, t.listings)
 
 
 # Metrics -----------------------------------------------------------------------
 
 def _wide(t: Tables) -> DataFrame:
-    return wide.fundamentals_wide(t.fundamental_docs, t.eod_prices)
+    return wide.fundamentals_wide(t.rows, t.eod_prices)
 
 
 def valuation_ratios(spark, base_dir):
@@ -169,13 +187,11 @@ def valuation_ratios(spark, base_dir):
 
 
 def eps_growth_quarterly(spark, base_dir):
-    from pyspark.sql import functions as F
     return _wide(Tables(spark, base_dir)).where(F.col("period_type") == "quarterly") \
         .select("symbol", "date", "EPS", "EPS_growth")
 
 
 def eps_growth_annual(spark, base_dir):
-    from pyspark.sql import functions as F
     return _wide(Tables(spark, base_dir)).where(F.col("period_type") == "yearly") \
         .select("symbol", "date", "EPS", "EPS_growth")
 
@@ -185,7 +201,6 @@ def peg_ratio(spark, base_dir):
 
 
 def peg_ttm(spark, base_dir):
-    from pyspark.sql import functions as F
     from valuescope.operators.metrics import peg_ttm as ttm
     return ttm(_wide(Tables(spark, base_dir)).where(F.col("period_type") == "quarterly"))
 
@@ -241,3 +256,197 @@ screen_debt_to_equity = _single("screen_debt_to_equity")
 screen_current_ratio = _single("screen_current_ratio")
 screen_eps_growth = _single("screen_eps_growth")
 screen_peg = _single("screen_peg")
+
+
+# Similarity -----------------------------------------------------------------------
+
+def rank_by_similarity(spark, base_dir, target: str | None = None, k: int = 10,
+                       as_of: dt.date = DEFAULT_AS_OF, candidates=None):
+    """Screen survivors ordered by similarity to ``target``.
+
+    Without a target, the first population symbol in name order is used.
+    """
+    from valuescope.operators import similarity
+    t = Tables(spark, base_dir)
+    snap = stage(spark, _snapshot(t, as_of), "snapshot")
+    if target is None:
+        first = similarity.population(snap).agg(F.min("symbol")).collect()[0][0]
+        target = first or ""
+    cands = screens.screen_all(snap) if candidates is None else candidates
+    return similarity.rank_by_similarity(snap, target, k, cands)
+
+
+def nearest_peers(spark, base_dir, k: int = 5, as_of: dt.date = DEFAULT_AS_OF):
+    from valuescope.operators import similarity
+    t = Tables(spark, base_dir)
+    snap = stage(spark, _snapshot(t, as_of), "snapshot")
+    return similarity.nearest_peers(snap, k, stage=lambda df: stage(spark, df, "peers"))
+
+
+# Inventory and download planning ----------------------------------------------------
+
+def scan_file_inventory(spark, base_dir):
+    from valuescope.sources.inventory import scan_file_inventory as inventory
+    return inventory(Tables(spark, base_dir).file_listing)
+
+
+def download_gaps(spark, base_dir):
+    from valuescope.sources.inventory import download_gaps as gaps
+    t = Tables(spark, base_dir)
+    return gaps(t.listings, t.file_listing)
+
+
+def except_unprocessed(spark, base_dir):
+    from valuescope.sources.inventory import except_unprocessed as unprocessed
+    return unprocessed(Tables(spark, base_dir).file_listing)
+
+
+def plan_fetch_requests(spark, base_dir, base_url: str | None = None, budget: int | None = None):
+    from valuescope.plans import requests
+    t = Tables(spark, base_dir)
+    return requests.plan_fetch_requests(t.listings, t.file_listing, base_url or requests.DEFAULT_BASE_URL,
+                                        requests.DEFAULT_BUDGET if budget is None else budget)
+
+
+# Price payloads ----------------------------------------------------------------------
+
+def parse_price_payloads(spark, base_dir):
+    from valuescope.sources.payloads import parse_price_payloads as parse
+    return parse(Tables(spark, base_dir).price_payloads).drop("requested_at")
+
+
+def ingest_price_payloads(spark, base_dir):
+    from valuescope.sources.payloads import payload_price_rows
+    t = Tables(spark, base_dir)
+    merged = t.eod_prices.unionByName(payload_price_rows(t.price_payloads))
+    return px.merge_price_history(merged)
+
+
+# Sinks ---------------------------------------------------------------------------------
+
+def sink_raw_payloads(spark, base_dir, path: str | None = None):
+    from valuescope.sinks import files
+    path = path or new_work_dir(spark, "raw-payloads")
+    files.write_raw_payloads(Tables(spark, base_dir).fundamental_docs, path)
+    return files.read_raw_payloads(spark, path)
+
+
+def sink_csv_by_symbol(spark, base_dir, path: str | None = None):
+    from valuescope.sinks import files
+    path = path or new_work_dir(spark, "prices-csv")
+    files.write_prices_csv_by_symbol(px.merge_price_history(Tables(spark, base_dir).eod_prices), path)
+    return files.read_prices_csv_by_symbol(spark, path)
+
+
+def _wide_schema():
+    from pyspark.sql import types as T
+    fields = []
+    for c in wide.WIDE_COLUMNS:
+        if c in ("date", "filing_date"):
+            fields.append(T.StructField(c, T.DateType()))
+        elif c in wide.WIDE_DOUBLE_COLUMNS:
+            fields.append(T.StructField(c, T.DoubleType()))
+        else:
+            fields.append(T.StructField(c, T.StringType()))
+    return T.StructType(fields)
+
+
+def sink_fundamentals_csv(spark, base_dir, path: str | None = None):
+    from valuescope.sinks import files
+    path = path or new_work_dir(spark, "fundamentals-csv")
+    files.write_table_csv(_wide(Tables(spark, base_dir)), path)
+    back = files.read_table_csv(spark, path, _wide_schema())
+    return back.select("symbol", "period_type", "date", "Fiscal_Quarter", "EPS", "Price",
+                       "marketCapitalization", "ROE", "PE", "PB", "EPS_growth", "PEG")
+
+
+def sink_jdbc(spark, base_dir, url: str | None = None, table: str = "fundamentals_line_items",
+              properties: dict | None = None, as_of: dt.date = DEFAULT_AS_OF):
+    """Append the line-item table over JDBC and read the table back.
+
+    Without a URL, a local session uses an in-memory embedded Derby database
+    that only this process can see.
+    """
+    from valuescope.sinks import jdbc
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass a JDBC url")
+        import uuid
+        url = f"jdbc:derby:memory:valuescope_{uuid.uuid4().hex[:8]};create=true"
+    props = dict(properties or {})
+    if url.startswith("jdbc:derby:"):
+        props.setdefault("driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    items = line_items.fundamentals_line_items(Tables(spark, base_dir).rows, as_of)
+    jdbc.append_jdbc(items, url, table, props)
+    back = jdbc.read_jdbc(spark, url, table.upper() if url.startswith("jdbc:derby:") else table, props)
+    return back.select(*[F.col(c).alias(c) for c in back.columns]).withColumn("Year", F.col("Year").cast("int"))
+
+
+def sink_timeseries_store(spark, base_dir, path: str | None = None):
+    from valuescope.sinks import timeseries
+    t = Tables(spark, base_dir)
+    root = path or new_work_dir(spark, "timeseries")
+    timeseries.write_fundamentals_store(_wide(t), f"{root}/fundamentals")
+    timeseries.write_prices_store(px.merge_price_history(t.eod_prices), f"{root}/prices")
+    return timeseries.partition_counts(spark, f"{root}/fundamentals", f"{root}/prices")
+
+
+def expand_item_columns(spark, base_dir):
+    from valuescope.plans import export
+    t = Tables(spark, base_dir)
+    names = export.item_names(t.rows)
+    return export.expand_item_columns(wide.fundamentals_wide(t.rows, t.eod_prices, keep_records=True), names)
+
+
+# Stored data readers --------------------------------------------------------------------
+
+def scan_symbol_tables(spark, base_dir, symbols=None, path: str | None = None):
+    from valuescope.sinks import symbol_tables
+    root = path or new_work_dir(spark, "symbol-tables")
+    if path is None:
+        symbol_tables.write_symbol_tables(_wide(Tables(spark, base_dir)), root)
+    back = symbol_tables.read_symbol_tables(spark, root, _wide_schema(), symbols)
+    return back.select("symbol", "period_type", "date", "Fiscal_Quarter", "EPS", "Price", "PE", "PEG")
+
+
+def scan_for_screen(spark, base_dir, filters=None, as_of: dt.date = DEFAULT_AS_OF, path: str | None = None):
+    """Snapshot values of only the columns the selected screens need, read from the store."""
+    from valuescope.sinks import timeseries
+    t = Tables(spark, base_dir)
+    root = path or new_work_dir(spark, "timeseries")
+    if path is None:
+        timeseries.write_fundamentals_store(_wide(t), f"{root}/fundamentals")
+    chosen = screens.resolve_screens(filters or ["screen_market_cap", "screen_price_to_earnings"])
+    return screens.scan_for_screen(spark, f"{root}/fundamentals", t.listings, chosen, as_of)
+
+
+# Refresh ------------------------------------------------------------------------------------
+
+def incremental_refresh(spark, base_dir, symbols=None, store: str | None = None):
+    from valuescope.plans import refresh
+    t = Tables(spark, base_dir)
+    store = store or new_work_dir(spark, "refresh")
+    out = refresh.incremental_refresh(spark, t.rows, t.eod_prices, t.file_listing, store, symbols)
+    return out.select("symbol", "period_type", "date", "Fiscal_Quarter", "EPS", "Price",
+                      "marketCapitalization", "PE", "PB", "EPS_growth", "PEG")
+
+
+def streaming_price_merge(spark, base_dir, store: str | None = None):
+    """Run the price stream over the folder's price table and return the maintained history."""
+    from valuescope.streaming import price_merge
+    root = store or new_work_dir(spark, "price-stream")
+    price_merge.run_price_merge(spark, base_dir, f"{root}/store", f"{root}/checkpoint",
+                                file_glob="eod_prices.parquet")
+    return price_merge.read_price_store(spark, f"{root}/store")
+
+
+def streaming_refresh(spark, base_dir, store: str | None = None):
+    """Run the fundamentals stream over the folder's download table and return the wide rows."""
+    from valuescope.streaming import refresh as stream_refresh
+    t = Tables(spark, base_dir)
+    root = store or new_work_dir(spark, "wide-stream")
+    stream_refresh.run_refresh(spark, base_dir, t.eod_prices, f"{root}/store", f"{root}/checkpoint",
+                               file_glob="fundamental_docs.parquet")
+    return stream_refresh.read_refreshed(spark, f"{root}/store").select(
+        "symbol", "period_type", "date", "Fiscal_Quarter", "EPS", "Price", "marketCapitalization",
+        "PE", "PB", "EPS_growth", "PEG")

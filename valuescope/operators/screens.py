@@ -152,3 +152,22 @@ def metric_percentiles(snapshot: DataFrame, accuracy: int = 10000) -> DataFrame:
     out = every.join(agg, "metric", "left")
     return out.select("metric", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                       *[F.col("p")[i].alias(f"p{int(round(q * 100))}") for i, q in enumerate(PERCENTILES)])
+
+
+def scan_for_screen(spark, store_path: str, listings: DataFrame, chosen: list[Screen],
+                    as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Read from the fundamentals store only what the chosen screens need.
+
+    The store is partitioned by ``quarter``, so ``quarter = 'Yearly'`` prunes
+    whole folders and ``date <= as_of`` is pushed into the Parquet scan; only
+    the key, ordering and chosen metric columns are read.
+    """
+    metrics = list(dict.fromkeys(s.metric for s in chosen))
+    needed = ["symbol", "date", "filing_date", "Price", *[m for m in metrics if m != "Price"]]
+    rows = (spark.read.parquet(store_path)
+            .where((F.col("quarter") == "Yearly") & (F.col("date") <= F.lit(as_of)))
+            .select(*needed)
+            .join(common_stocks(listings), "symbol", "left_semi"))
+    w = _resolution_window(["symbol"])
+    latest = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    return latest.select("symbol", "date", *metrics)

@@ -25,6 +25,7 @@ BALANCE_ITEMS = (
 CASH_FLOW_ITEMS = ("netIncome", "dividendsPaid")
 STATEMENT_ITEMS = BALANCE_ITEMS + CASH_FLOW_ITEMS
 EARNINGS_VALUES = ("epsEstimate", "epsDifference", "surprisePercent")
+RECORD_COLUMNS = ("balance_sheet_record", "cash_flow_record", "income_statement_record")
 
 
 def _line_items(record) -> F.Column:
@@ -32,10 +33,10 @@ def _line_items(record) -> F.Column:
     return F.map_filter(record, lambda k, v: ~F.array_contains(meta, k))
 
 
-def flatten_statements(parsed_docs: DataFrame) -> DataFrame:
+def flatten_statements(rows: DataFrame) -> DataFrame:
     """One row per statement record: its period key, dates, currency and item count."""
     rec = F.col("record")
-    return statement_records(parsed_docs).select(
+    return statement_records(rows).select(
         "symbol", "statement", "period_type", "period_key",
         parse_iso_date(rec["date"]).alias("date"),
         parse_iso_date(rec["filing_date"]).alias("filing_date"),
@@ -44,21 +45,21 @@ def flatten_statements(parsed_docs: DataFrame) -> DataFrame:
     )
 
 
-def unpivot_line_items(parsed_docs: DataFrame) -> DataFrame:
+def unpivot_line_items(rows: DataFrame) -> DataFrame:
     """One row per record field (meta fields excluded), NULL values kept."""
-    return (statement_records(parsed_docs)
+    return (statement_records(rows)
             .select("symbol", "statement", "period_type", "period_key",
                     F.explode(_line_items(F.col("record"))).alias("item", "value_text"))
             .withColumn("value", parse_amount("value_text")))
 
 
-def line_item_catalog(parsed_docs: DataFrame) -> DataFrame:
+def line_item_catalog(rows: DataFrame) -> DataFrame:
     """Every item name per statement with how many symbols report it.
 
     Distinct (statement, item, symbol) triples are formed first, so the hot
     path is a partial aggregation; the final per-item table is small.
     """
-    per_symbol = (unpivot_line_items(parsed_docs)
+    per_symbol = (unpivot_line_items(rows)
                   .groupBy("statement", "item", "symbol")
                   .agg(F.max(F.col("value").isNotNull().cast("int")).alias("has_value")))
     per_item = (per_symbol.groupBy("statement", "item")
@@ -69,16 +70,17 @@ def line_item_catalog(parsed_docs: DataFrame) -> DataFrame:
         .select("statement", "item", "n_symbols", "n_non_null", "in_other_statements")
 
 
-def _statement_side(records: DataFrame, statement: str, items: dict[str, str]) -> DataFrame:
+def _statement_side(records: DataFrame, statement: str, items: dict[str, str],
+                    passthrough: tuple[str, ...] = ()) -> DataFrame:
     rec = F.col("record")
-    cols = [F.col("symbol"), F.col("period_type"),
+    cols = [F.col("symbol"), F.col("period_type"), *[F.col(c) for c in passthrough],
             rec["date"].alias("date_text"), rec["filing_date"].alias("filing_text"),
             rec["currency_symbol"].alias("currency_symbol")]
     cols += [rec[item].alias(alias) for item, alias in items.items()]
     return records.where(F.col("statement") == statement).select(*cols)
 
 
-def match_statements(parsed_docs: DataFrame) -> DataFrame:
+def match_statements(rows: DataFrame, keep_records: bool = False) -> DataFrame:
     """Inner-join balance sheet, cash flow and income statement records of a period.
 
     Balance and cash-flow records match on date, filing_date and currency
@@ -86,10 +88,11 @@ def match_statements(parsed_docs: DataFrame) -> DataFrame:
     ``netIncome`` text as the cash-flow record.  Several matches multiply.
     Returns raw texts (``date_text`` and items) for later joins.
     """
-    records = statement_records(parsed_docs)
-    bs = _statement_side(records, "Balance_Sheet", {i: i for i in BALANCE_ITEMS})
-    cf = _statement_side(records, "Cash_Flow", {"netIncome": "netIncome", "dividendsPaid": "dividendsPaid"})
-    inc = _statement_side(records, "Income_Statement", {"netIncome": "income_netIncome"})
+    records = statement_records(rows, with_envelope=True)
+    keep = ("record",) if keep_records else ()
+    bs = _statement_side(records, "Balance_Sheet", {i: i for i in BALANCE_ITEMS}, ("fiscal_year_end",) + keep)
+    cf = _statement_side(records, "Cash_Flow", {"netIncome": "netIncome", "dividendsPaid": "dividendsPaid"}, keep)
+    inc = _statement_side(records, "Income_Statement", {"netIncome": "income_netIncome"}, keep)
     keys = ("date_text", "filing_text", "currency_symbol")
 
     def on(left, right, cols):
@@ -98,16 +101,20 @@ def match_statements(parsed_docs: DataFrame) -> DataFrame:
         return reduce(lambda a, b: a & b, conds)
 
     b, c, i = bs.alias("b"), cf.alias("c"), inc.alias("i")
+    kept_c = [F.col("c.record").alias("cash_flow_record")] if keep_records else []
     bc = b.join(c, on(b, c, keys), "inner").select(
-        "b.*", F.col("c.netIncome").alias("netIncome"), F.col("c.dividendsPaid").alias("dividendsPaid"))
+        "b.*", F.col("c.netIncome").alias("netIncome"), F.col("c.dividendsPaid").alias("dividendsPaid"), *kept_c)
+    if keep_records:
+        bc = bc.withColumnRenamed("record", "balance_sheet_record")
     bc = bc.alias("bc")
     cond = on(bc, i, keys) & bc["netIncome"].eqNullSafe(i["income_netIncome"])
-    return bc.join(i, cond, "inner").select("bc.*")
+    kept_i = [F.col("i.record").alias("income_statement_record")] if keep_records else []
+    return bc.join(i, cond, "inner").select("bc.*", *kept_i)
 
 
-def join_statements(parsed_docs: DataFrame) -> DataFrame:
+def join_statements(rows: DataFrame) -> DataFrame:
     """Matched statement periods with dates parsed and the nine items as numbers."""
-    m = match_statements(parsed_docs)
+    m = match_statements(rows)
     return m.select(
         "symbol", "period_type",
         parse_iso_date("date_text").alias("date"),
@@ -123,23 +130,23 @@ def _earnings_values(period_type_col, rec) -> list:
             + [F.when(quarterly, parse_amount(rec[v])).alias(v) for v in EARNINGS_VALUES])
 
 
-def flatten_earnings(parsed_docs: DataFrame) -> DataFrame:
+def flatten_earnings(rows: DataFrame) -> DataFrame:
     """One row per earnings record; History rows are quarterly, Annual rows yearly."""
     rec = F.col("record")
-    return earnings_records(parsed_docs).select(
+    return earnings_records(rows).select(
         "symbol", "period_type", "period_key",
         parse_iso_date(rec["date"]).alias("date"),
         *_earnings_values(F.col("period_type"), rec))
 
 
-def join_earnings_records(parsed_docs: DataFrame) -> DataFrame:
+def join_earnings_records(rows: DataFrame, keep_records: bool = False) -> DataFrame:
     """Matched statement periods joined to earnings records on the raw date text.
 
     Keeps every statement column (raw texts parsed) plus the earnings values.
     Periods without a record drop out; several records multiply rows.
     """
-    m = match_statements(parsed_docs).alias("m")
-    e = earnings_records(parsed_docs).select(
+    m = match_statements(rows, keep_records).alias("m")
+    e = earnings_records(rows).select(
         "symbol", "period_type", F.col("record")["date"].alias("eps_date_text"), "record").alias("e")
     rec = F.col("e.record")
     joined = m.join(e, (F.col("m.symbol") == F.col("e.symbol"))
@@ -147,24 +154,26 @@ def join_earnings_records(parsed_docs: DataFrame) -> DataFrame:
                     & (F.col("m.date_text") == F.col("e.eps_date_text")), "inner")
     return joined.select(
         F.col("m.symbol").alias("symbol"), F.col("m.period_type").alias("period_type"),
+        F.col("m.fiscal_year_end").alias("fiscal_year_end"),
         parse_iso_date("m.date_text").alias("date"),
         parse_iso_date("m.filing_text").alias("filing_date"),
         F.col("m.currency_symbol").alias("currency_symbol"),
         *[parse_amount(F.col(f"m.{item}")).alias(item) for item in STATEMENT_ITEMS],
-        *_earnings_values(F.col("m.period_type"), rec))
+        *_earnings_values(F.col("m.period_type"), rec),
+        *[F.col(f"m.{r}").alias(r) for r in RECORD_COLUMNS if keep_records])
 
 
-def join_earnings(parsed_docs: DataFrame) -> DataFrame:
+def join_earnings(rows: DataFrame) -> DataFrame:
     """Statement periods with their reported EPS values."""
-    return join_earnings_records(parsed_docs).select(
+    return join_earnings_records(rows).select(
         "symbol", "period_type", "date", "EPS", *EARNINGS_VALUES)
 
 
-def book_values(parsed_docs: DataFrame, deducted_item: str = "intangibleAssets") -> DataFrame:
+def book_values(rows: DataFrame, deducted_item: str = "intangibleAssets") -> DataFrame:
     """Book value (assets - liabilities) and tangible book value of every balance sheet."""
     rec = F.col("record")
     assets, liab = parse_amount(rec["totalAssets"]), parse_amount(rec["totalLiab"])
-    return (statement_records(parsed_docs).where(F.col("statement") == "Balance_Sheet")
+    return (statement_records(rows).where(F.col("statement") == "Balance_Sheet")
             .select("symbol", "period_type", "period_key",
                     parse_iso_date(rec["date"]).alias("date"),
                     (assets - liab).alias("book_value"),

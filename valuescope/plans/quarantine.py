@@ -8,37 +8,27 @@ but NULL is not a failure.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from valuescope.functions import month_number
 from valuescope.operators.prices import valid_price_rows
 from valuescope.operators.universe import common_stocks
-from valuescope.sources.documents import (PERIOD_TYPES, STATEMENTS, latest_downloads,
-                                          parse_documents)
+from valuescope.sources.documents import envelopes
 
 REASONS = ("no_document", "empty_document", "bad_json", "empty_section", "bad_fiscal_month", "no_prices")
 
 
-def _non_empty(c: Column) -> Column:
-    return c.isNotNull() & (F.size(c) > 0)
-
-
-def sections_present() -> Column:
-    """All six statement sections and both earnings sections are objects with entries."""
-    cols = [F.col(f"doc.Financials.{s}.{p}") for s in STATEMENTS for p in PERIOD_TYPES]
-    cols += [F.col("doc.Earnings.History"), F.col("doc.Earnings.Annual")]
-    return reduce(lambda a, b: a & b, [_non_empty(c) for c in cols])
-
-
 def document_failure() -> Column:
-    """First failing document check of a parsed latest download, NULL when all pass."""
+    """First failing document check of an envelope row, NULL when all pass.
+
+    ``sections_ok`` means all six statement sections and both earnings
+    sections are JSON objects with entries.
+    """
     return (F.when(F.col("blank"), "empty_document")
             .when(~F.col("parsed"), "bad_json")
-            .when(~F.coalesce(sections_present(), F.lit(False)), "empty_section")
-            .when(month_number(F.col("doc.General.FiscalYearEnd")).isNull(), "bad_fiscal_month"))
+            .when(~F.col("sections_ok"), "empty_section")
+            .when(month_number("fiscal_year_end").isNull(), "bad_fiscal_month"))
 
 
 def priced_symbols(prices: DataFrame) -> DataFrame:
@@ -46,22 +36,22 @@ def priced_symbols(prices: DataFrame) -> DataFrame:
     return valid_price_rows(prices).select("symbol").distinct().withColumn("has_prices", F.lit(True))
 
 
-def checked_documents(docs: DataFrame, prices: DataFrame) -> DataFrame:
-    """Newest parsed download per document symbol with its failure ``reason`` (NULL if it builds)."""
-    parsed = parse_documents(latest_downloads(docs))
-    checked = parsed.join(priced_symbols(prices), "symbol", "left")
+def checked_documents(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Envelope of each document symbol with its failure ``reason`` (NULL if it builds)."""
+    checked = envelopes(rows).join(priced_symbols(prices), "symbol", "left")
     reason = F.coalesce(document_failure(), F.when(F.col("has_prices").isNull(), "no_prices"))
     return checked.withColumn("reason", reason).drop("has_prices")
 
 
-def buildable_documents(docs: DataFrame, prices: DataFrame) -> DataFrame:
-    """Parsed newest downloads of the symbols that pass every check."""
-    return checked_documents(docs, prices).where(F.col("reason").isNull()).drop("reason")
+def buildable_rows(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Document rows of the symbols that pass every check."""
+    good = checked_documents(rows, prices).where(F.col("reason").isNull()).select("symbol")
+    return rows.join(good, "symbol", "left_semi")
 
 
-def quarantine_bad_symbols(docs: DataFrame, prices: DataFrame, listings: DataFrame) -> DataFrame:
+def quarantine_bad_symbols(rows: DataFrame, prices: DataFrame, listings: DataFrame) -> DataFrame:
     """(symbol, reason) for every requested symbol that fails a check."""
-    checked = checked_documents(docs, prices).select("symbol", "reason", F.lit(True).alias("has_doc"))
+    checked = checked_documents(rows, prices).select("symbol", "reason", F.lit(True).alias("has_doc"))
     requested = common_stocks(listings).unionByName(checked.select("symbol")).distinct()
     out = requested.join(checked, "symbol", "left").select(
         "symbol", F.when(F.col("has_doc").isNull(), "no_document").otherwise(F.col("reason")).alias("reason"))

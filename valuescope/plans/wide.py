@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from valuescope.functions import finite, fiscal_quarter_label, month_number
 from valuescope.operators.metrics import RATIO_COLUMNS, with_eps_growth, with_peg, with_valuation_ratios
 from valuescope.operators.prices import DEFAULT_LOOKBACK_DAYS, join_price_asof, merge_price_history
-from valuescope.operators.statements import EARNINGS_VALUES, STATEMENT_ITEMS, join_earnings_records
-from valuescope.plans.quarantine import buildable_documents
+from valuescope.operators.statements import (EARNINGS_VALUES, RECORD_COLUMNS, STATEMENT_ITEMS,
+                                             join_earnings_records)
+from valuescope.functions import parse_iso_date
+from valuescope.plans.quarantine import document_failure
+from valuescope.sources.documents import statement_records
 
 WIDE_COLUMNS = (
     ("symbol", "period_type", "date", "filing_date", "currency_symbol", "Fiscal_Quarter")
@@ -25,23 +28,46 @@ WIDE_COLUMNS = (
 WIDE_DOUBLE_COLUMNS = tuple(c for c in WIDE_COLUMNS[6:])
 
 
-def wide_from_documents(good_docs: DataFrame, daily: DataFrame,
-                        lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """Build wide rows from already-checked parsed documents and the daily price history."""
-    rows = join_earnings_records(good_docs)
-    months = good_docs.select("symbol", month_number(F.col("doc.General.FiscalYearEnd")).alias("fiscal_month"))
-    rows = rows.join(months, "symbol", "left").withColumn(
+def period_prices(doc_rows: DataFrame, daily: DataFrame,
+                  lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """As-of price for every distinct (symbol, record date) of the statement records.
+
+    This is a superset of the matched periods read straight from the
+    document rows, so the statement joins are not computed a second time.
+    """
+    dates = (statement_records(doc_rows)
+             .select("symbol", parse_iso_date(F.col("record")["date"]).alias("date"))
+             .where(F.col("date").isNotNull()).distinct())
+    return join_price_asof(dates, daily, lookback_days).select("symbol", "date", "Price")
+
+
+def wide_from_rows(doc_rows: DataFrame, daily: DataFrame,
+                   lookback_days: int = DEFAULT_LOOKBACK_DAYS, keep_records: bool = False) -> DataFrame:
+    """Build wide rows from the document rows of checked symbols and the daily price history.
+
+    With ``keep_records`` the three matched statement records are kept as map
+    columns, for exports that expand every line item.
+    """
+    rows = join_earnings_records(doc_rows, keep_records).withColumn(
         "Fiscal_Quarter",
         F.when(F.col("period_type") == "yearly", F.lit("Yearly"))
-        .otherwise(fiscal_quarter_label("date", "fiscal_month")))
-    priced = join_price_asof(rows, daily, lookback_days)
+        .otherwise(fiscal_quarter_label("date", month_number("fiscal_year_end"))))
+    priced = rows.join(period_prices(doc_rows, daily, lookback_days), ["symbol", "date"], "left")
     out = with_peg(with_eps_growth(with_valuation_ratios(priced)))
+    extra = RECORD_COLUMNS if keep_records else ()
     return out.select(*[finite(c).alias(c) if c in WIDE_DOUBLE_COLUMNS else F.col(c)
-                        for c in WIDE_COLUMNS])
+                        for c in WIDE_COLUMNS], *extra)
+
 
+def fundamentals_wide(rows: DataFrame, prices: DataFrame,
+                      lookback_days: int = DEFAULT_LOOKBACK_DAYS, keep_records: bool = False) -> DataFrame:
+    """The wide table over every buildable symbol.
 
-def fundamentals_wide(docs: DataFrame, prices: DataFrame,
-                      lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
-    """The wide table over every buildable symbol of the raw downloads."""
-    return wide_from_documents(buildable_documents(docs, prices), merge_price_history(prices),
-                               lookback_days)
+    ``rows`` are the document rows of the fundamentals downloads
+    (``valuescope.sources.documents.document_rows``) and ``prices`` the raw
+    price rows.
+    """
+    daily = merge_price_history(prices)
+    good = rows.where(document_failure().isNull())
+    out = wide_from_rows(good, daily, lookback_days, keep_records)
+    return out.join(daily.select("symbol").distinct(), "symbol", "left_semi")

@@ -9,6 +9,8 @@ kept as ``map<string, string>`` and only the envelope is a declared struct.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,50 +84,82 @@ def parse_documents(latest: DataFrame) -> DataFrame:
     return out.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
 
 
-def latest_parsed_documents(docs: DataFrame) -> DataFrame:
-    """The newest download of each symbol, parsed; symbols whose newest body fails drop out."""
-    return parse_documents(latest_downloads(docs)).where("parsed")
-
-
 def _size_if_object(c) -> F.Column:
     return F.when(c.isNotNull(), F.size(c))
 
 
-def document_envelope(parsed: DataFrame) -> DataFrame:
-    """One row per symbol: download, parse flag, fiscal year end and section sizes."""
-    return parsed.select(
-        "symbol", "download_id", "fetched_at", "parsed",
-        F.col("doc.General.FiscalYearEnd").alias("fiscal_year_end"),
-        _size_if_object(F.col("doc.Financials.Balance_Sheet.quarterly")).alias("n_quarterly"),
-        _size_if_object(F.col("doc.Financials.Balance_Sheet.yearly")).alias("n_yearly"),
-        _size_if_object(F.col("doc.Earnings.History")).alias("n_history"),
-    )
+def _non_empty(c) -> F.Column:
+    return F.coalesce(c.isNotNull() & (F.size(c) > 0), F.lit(False))
 
 
-def latest_fundamentals_docs(docs: DataFrame) -> DataFrame:
-    """Newest fundamentals download per symbol with its envelope (unparsed bodies kept visible)."""
-    return document_envelope(parse_documents(latest_downloads(docs)))
+DOCUMENT = "Document"
+EARNINGS = "Earnings"
+ENVELOPE_COLUMNS = ("download_id", "fetched_at", "parsed", "blank", "fiscal_year_end", "n_quarterly",
+                    "n_yearly", "n_history", "sections_ok", "layout_ok")
+
+
+def _envelope(parsed: DataFrame) -> DataFrame:
+    fin = [F.col(f"doc.Financials.{st}.{pt}") for st in STATEMENTS for pt in PERIOD_TYPES]
+    earn = [F.col(f"doc.Earnings.{sec}") for sec, _ in EARNINGS_SECTIONS]
+    sections_ok = reduce(lambda a, b: a & b, [_non_empty(c) for c in fin + earn])
+    layout_ok = reduce(lambda a, b: a & b, [c.isNotNull() for c in fin]
+                       + [_non_empty(F.col(f"doc.Financials.Balance_Sheet.{pt}")) for pt in PERIOD_TYPES])
+    return parsed.withColumns({
+        "fiscal_year_end": F.when(F.col("parsed"), F.col("doc.General.FiscalYearEnd")),
+        "n_quarterly": _size_if_object(F.col("doc.Financials.Balance_Sheet.quarterly")),
+        "n_yearly": _size_if_object(F.col("doc.Financials.Balance_Sheet.yearly")),
+        "n_history": _size_if_object(F.col("doc.Earnings.History")),
+        "sections_ok": F.col("parsed") & sections_ok,
+        "layout_ok": F.col("parsed") & F.coalesce(layout_ok, F.lit(False)),
+    })
 
 
-def statement_records(parsed_docs: DataFrame) -> DataFrame:
-    """Explode all six statement sections of every document in one pass.
+def document_rows(docs: DataFrame) -> DataFrame:
+    """Parse each symbol's newest download once and lay it out as rows.
 
-    One row per (symbol, statement, period_type, period_key) with the raw
-    ``record`` map.  Sections that are arrays, NULL or absent give no rows.
+    Every statement record becomes a row (``section`` = statement name) and
+    every earnings record a row (``section`` = 'Earnings', quarterly for
+    History, yearly for Annual), each with ``period_type``, ``period_key`` and
+    the raw ``record`` map.  Each document also gets one row with ``section``
+    = 'Document' and no record, so documents without usable sections (empty,
+    cut off, error text) stay visible.  Envelope columns are on every row.
+    All later operators read these rows, so the JSON is parsed only once.
     """
-    sections = F.array(*[
-        F.struct(F.lit(st).alias("statement"), F.lit(pt).alias("period_type"),
-                 F.col(f"doc.Financials.{st}.{pt}").alias("records"))
-        for st in STATEMENTS for pt in PERIOD_TYPES])
-    return (parsed_docs.select("symbol", F.inline(sections))
-            .select("symbol", "statement", "period_type",
-                    F.explode("records").alias("period_key", "record")))
-
-
-def earnings_records(parsed_docs: DataFrame) -> DataFrame:
-    """Explode Earnings.History (quarterly) and Earnings.Annual (yearly) records."""
-    sections = F.array(*[
-        F.struct(F.lit(pt).alias("period_type"), F.col(f"doc.Earnings.{sec}").alias("records"))
-        for sec, pt in EARNINGS_SECTIONS])
-    return (parsed_docs.select("symbol", F.inline(sections))
-            .select("symbol", "period_type", F.explode("records").alias("period_key", "record")))
+    parsed = _envelope(parse_documents(latest_downloads(docs)))
+    no_records = F.create_map(F.lit(""), F.lit(None).cast(RECORD))
+    entries = [F.struct(F.lit(DOCUMENT).alias("section"), F.lit(None).cast("string").alias("period_type"),
+                        no_records.alias("records"))]
+    entries += [F.struct(F.lit(st).alias("section"), F.lit(pt).alias("period_type"),
+                         F.when(F.col("parsed"), F.col(f"doc.Financials.{st}.{pt}")).alias("records"))
+                for st in STATEMENTS for pt in PERIOD_TYPES]
+    entries += [F.struct(F.lit(EARNINGS).alias("section"), F.lit(pt).alias("period_type"),
+                         F.when(F.col("parsed"), F.col(f"doc.Earnings.{sec}")).alias("records"))
+                for sec, pt in EARNINGS_SECTIONS]
+    exploded = parsed.select("symbol", *ENVELOPE_COLUMNS, F.inline(F.array(*entries)))
+    out = exploded.select("symbol", "section", "period_type",
+                          F.explode("records").alias("period_key", "record"), *ENVELOPE_COLUMNS)
+    return out.withColumn("period_key", F.when(F.col("section") != DOCUMENT, F.col("period_key")))
+
+
+def envelopes(rows: DataFrame) -> DataFrame:
+    """One row per symbol with the newest download's envelope."""
+    return rows.where(F.col("section") == DOCUMENT).select("symbol", *ENVELOPE_COLUMNS)
+
+
+def latest_fundamentals_docs(docs_or_rows: DataFrame) -> DataFrame:
+    """Newest fundamentals download per symbol with its envelope (unparsed bodies kept visible)."""
+    rows = docs_or_rows if "section" in docs_or_rows.columns else document_rows(docs_or_rows)
+    return envelopes(rows).select("symbol", "download_id", "fetched_at", "parsed", "fiscal_year_end",
+                                  "n_quarterly", "n_yearly", "n_history")
+
+
+def statement_records(rows: DataFrame, with_envelope: bool = False) -> DataFrame:
+    """Statement records of parsed documents: (symbol, statement, period_type, period_key, record)."""
+    extra = ENVELOPE_COLUMNS if with_envelope else ()
+    return rows.where(F.col("section").isin(*STATEMENTS)).select(
+        "symbol", F.col("section").alias("statement"), "period_type", "period_key", "record", *extra)
+
+
+def earnings_records(rows: DataFrame) -> DataFrame:
+    """Earnings records: History rows are quarterly, Annual rows yearly."""
+    return rows.where(F.col("section") == EARNINGS).select("symbol", "period_type", "period_key", "record")
