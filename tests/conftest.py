@@ -17,7 +17,8 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="valuescope-tests-")
     session = build_session("local[8]", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+                            extra={"spark.driver.memory": "4g",
+                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                                    "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     session.sparkContext.setLogLevel("ERROR")
     yield session

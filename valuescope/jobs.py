@@ -280,7 +280,7 @@ def nearest_peers(spark, base_dir, k: int = 5, as_of: dt.date = DEFAULT_AS_OF):
     from valuescope.operators import similarity
     t = Tables(spark, base_dir)
     snap = stage(spark, _snapshot(t, as_of), "snapshot")
-    return similarity.nearest_peers(snap, k, stage=lambda df: stage(spark, df, "peers"))
+    return similarity.nearest_peers(snap, k)
 
 
 # Inventory and download planning ----------------------------------------------------

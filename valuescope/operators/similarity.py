@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuescope.operators.ranking import number_rows
+from valuescope.plans.staging import stage as materialize
 from valuescope.operators.screens import SCREEN_METRICS
 
 
@@ -78,15 +79,20 @@ def nearest_peers(snapshot: DataFrame, k: int = 5, stage=None, initial_width: in
     that order is strictly closer than the projected gap to the band's edges
     already has its exact answer.  Only unresolved points are re-checked
     with a doubled band, until every point is resolved (at worst the band
-    spans the population).  ``stage`` materialises the numbered points once
-    so that each round re-reads them instead of recomputing the snapshot.
+    spans the population).  ``stage`` materialises the numbered points and
+    each round's results (by default as Parquet under the checkpoint root),
+    so rounds re-read them instead of recomputing the snapshot and the plan
+    does not grow from round to round.
     """
+    if stage is None:
+        session = snapshot.sparkSession
+
+        def stage(df):
+            return materialize(session, df, "peers")
     z, used = zscores(population(snapshot))
     d = max(len(used), 1)
     proj = sum((F.col(m) for m in used[1:]), F.col(used[0])) / F.lit(math.sqrt(d)) if used else F.lit(0.0)
-    points = number_rows(z.withColumn("proj", proj), [F.col("proj"), F.col("symbol")], "pos", 0)
-    if stage is not None:
-        points = stage(points)
+    points = stage(number_rows(z.withColumn("proj", proj), [F.col("proj"), F.col("symbol")], "pos", 0))
     n = points.count()
     spark = snapshot.sparkSession
     empty = spark.createDataFrame([], "symbol string, peer string, distance double, rank int")
@@ -97,9 +103,8 @@ def nearest_peers(snapshot: DataFrame, k: int = 5, stage=None, initial_width: in
     results = []
     while True:
         found, unresolved = _band_round(points, pending, used, k, width, n)
-        results.append(found)
-        if stage is not None:
-            unresolved = stage(unresolved)
+        results.append(stage(found))
+        unresolved = stage(unresolved)
         if unresolved.count() == 0:
             break
         pending = unresolved
