@@ -450,3 +450,25 @@ def streaming_refresh(spark, base_dir, store: str | None = None):
     return stream_refresh.read_refreshed(spark, f"{root}/store").select(
         "symbol", "period_type", "date", "Fiscal_Quarter", "EPS", "Price", "marketCapitalization",
         "PE", "PB", "EPS_growth", "PEG")
+
+
+# Folder readers --------------------------------------------------------------------------------
+
+def scan_fundamentals_json(spark, base_dir, path: str | None = None):
+    """Land the newest successful documents as files, then scan the folder and read their envelopes."""
+    from valuescope.sinks import files
+    from valuescope.sources.files import read_document_files
+    root = path or new_work_dir(spark, "documents")
+    if path is None:
+        files.write_document_files(Tables(spark, base_dir).fundamental_docs, root)
+    return documents.latest_fundamentals_docs(read_document_files(spark, root))
+
+
+def scan_prices_csv(spark, base_dir, path: str | None = None):
+    """Save the daily history as one CSV per symbol, then scan the folder back into daily history."""
+    from valuescope.sinks import files
+    from valuescope.sources.files import read_price_files
+    root = path or new_work_dir(spark, "price-files")
+    if path is None:
+        files.write_price_files(px.merge_price_history(Tables(spark, base_dir).eod_prices), root)
+    return px.merge_price_history(read_price_files(spark, root)).drop("fetched_at")

@@ -73,3 +73,23 @@ def write_raw_payloads(docs: DataFrame, path: str) -> None:
 
 def read_raw_payloads(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("symbol", "download_id", "body")
+
+
+def write_document_files(docs: DataFrame, path: str) -> None:
+    """Land each symbol's newest successful body as a text file under ``symbol=<code>/``."""
+    out = successful_payloads(docs).select("symbol", "body")
+    _dynamic_overwrite(out.repartition("symbol")).partitionBy("symbol").text(path)
+
+
+def write_price_files(daily: DataFrame, path: str) -> None:
+    """Write one cleaned CSV per symbol in the saved-file layout (one row per day, newest first).
+
+    Columns the daily history does not carry (open, high, low) are left empty.
+    """
+    def col(name):
+        return F.col(name) if name in daily.columns else F.lit(None).cast("double")
+    out = daily.select("symbol", F.date_format("date", "yyyy-MM-dd").alias("Date"), col("open").alias("Open"),
+                       col("high").alias("High"), col("low").alias("Low"), F.col("close").alias("Close"),
+                       F.col("adjusted_close").alias("Adjusted_close"), F.col("volume").alias("Volume"))
+    (_dynamic_overwrite(out.repartition("symbol").sortWithinPartitions("symbol", F.col("Date").desc()))
+     .partitionBy("symbol").option("header", True).csv(path))
