@@ -98,12 +98,12 @@ def nearest_peers(snapshot: DataFrame, k: int = 5, stage=None, initial_width: in
     empty = spark.createDataFrame([], "symbol string, peer string, distance double, rank int")
     if n <= 1:
         return empty
-    width = max(initial_width or 2 * k, 1)
+    width = max(initial_width or max(8 * k, 32), 1)
     pending = points.select("symbol", "pos", "proj")
     results = []
     while True:
         found, unresolved = _band_round(points, pending, used, k, width, n)
-        results.append(stage(found))
+        results.append(found)
         unresolved = stage(unresolved)
         if unresolved.count() == 0:
             break

@@ -3,7 +3,9 @@
 Per-symbol outputs are written as ``symbol=<code>/part-*`` folders with
 dynamic partition overwrite, so rewriting some symbols leaves the others'
 files untouched, and a retried write replaces exactly the partitions it
-covers.
+covers.  Price rows are range-partitioned on (symbol, date) before the
+write, so a ticker holding a large share of the rows is written by several
+tasks (several sorted part files in its folder) rather than by one.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def write_prices_csv_by_symbol(daily: DataFrame, path: str) -> None:
     """One CSV result with a header per symbol, replacing only the symbols written."""
     out = daily.select("symbol", F.col("date").alias("Date"), F.col("adjusted_close").alias("Adjusted_close"),
                        F.col("close").alias("Close"), F.col("volume").alias("Volume"))
-    (_dynamic_overwrite(out.repartition("symbol").sortWithinPartitions("symbol", "Date"))
+    (_dynamic_overwrite(out.repartitionByRange("symbol", "Date").sortWithinPartitions("symbol", "Date"))
      .partitionBy("symbol").option("header", True).csv(path))
 
 
@@ -91,5 +93,5 @@ def write_price_files(daily: DataFrame, path: str) -> None:
     out = daily.select("symbol", F.date_format("date", "yyyy-MM-dd").alias("Date"), col("open").alias("Open"),
                        col("high").alias("High"), col("low").alias("Low"), F.col("close").alias("Close"),
                        F.col("adjusted_close").alias("Adjusted_close"), F.col("volume").alias("Volume"))
-    (_dynamic_overwrite(out.repartition("symbol").sortWithinPartitions("symbol", F.col("Date").desc()))
+    (_dynamic_overwrite(out.repartitionByRange("symbol", "Date").sortWithinPartitions("symbol", F.col("Date").desc()))
      .partitionBy("symbol").option("header", True).csv(path))

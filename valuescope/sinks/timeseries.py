@@ -3,6 +3,8 @@
 Rows are sorted by symbol and date inside each file, so a reader of one
 symbol's range touches few row groups, and the ``year`` / ``quarter``
 partition columns let Spark prune whole folders for date and period filters.
+Range partitioning on (year, symbol, date) before the write splits a large
+year over many tasks, each writing its own sorted file.
 """
 
 from __future__ import annotations
@@ -13,13 +15,13 @@ from pyspark.sql import functions as F
 
 def write_fundamentals_store(wide: DataFrame, path: str) -> None:
     out = wide.withColumn("year", F.year("date")).withColumn("quarter", F.col("Fiscal_Quarter"))
-    (out.repartition("year", "quarter").sortWithinPartitions("symbol", "date")
+    (out.repartitionByRange("year", "quarter", "symbol", "date").sortWithinPartitions("symbol", "date")
      .write.mode("overwrite").partitionBy("year", "quarter").parquet(path))
 
 
 def write_prices_store(daily: DataFrame, path: str) -> None:
     out = daily.withColumn("year", F.year("date"))
-    (out.repartition("year").sortWithinPartitions("symbol", "date")
+    (out.repartitionByRange("year", "symbol", "date").sortWithinPartitions("symbol", "date")
      .write.mode("overwrite").partitionBy("year").parquet(path))
 
 
