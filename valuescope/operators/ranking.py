@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def number_rows(df: DataFrame, order_by: list, column: str = "seq", start: int = 1) -> DataFrame:
-    """Add a 1-based position in ``order_by`` order without moving all rows to one task.
+    """Add a position in ``order_by`` order (from ``start``) without moving all rows to one task.
 
-    The rows are range-partitioned by the sort, and ``zipWithIndex`` only
-    counts each partition to compute its offset, so numbering stays parallel.
+    Rows are range-partitioned and sorted on the order, each partition
+    numbers its own rows, and only the per-partition row counts (one number
+    per partition) reach the driver to turn into offsets.  The order must be
+    total (end with a unique column) for the numbering to be deterministic.
     """
-    ordered = df.orderBy(*order_by)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(column, T.LongType(), False)])
-    rdd = ordered.rdd.zipWithIndex().map(lambda pair: tuple(pair[0]) + (pair[1] + start,))
-    return df.sparkSession.createDataFrame(rdd, schema)
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    local = (ordered.withColumn("_part", F.spark_partition_id())
+             .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order_by))))
+    counts = sorted((r["_part"], r["count"]) for r in local.groupBy("_part").count().collect())
+    offsets, running = [], 0
+    for part, n in counts:
+        offsets.append((part, running))
+        running += n
+    if not offsets:
+        return df.withColumn(column, F.lit(None).cast("long")).limit(0)
+    pairs = []
+    for part, offset in offsets:
+        pairs += [F.lit(part), F.lit(offset)]
+    offset_of = F.element_at(F.create_map(*pairs), F.col("_part"))
+    return local.withColumn(column, (offset_of + F.col("_local") - 1 + start).cast("long")).drop("_part", "_local")
