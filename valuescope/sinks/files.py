@@ -59,7 +59,7 @@ def read_table_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def successful_payloads(docs: DataFrame) -> DataFrame:
     """Per symbol, the newest download whose body (after leading blanks) starts with '{'."""
-    ok = docs.where(F.ltrim(F.col("body")).startswith("{"))
+    ok = docs.where(F.col("body").rlike(r"^\s*\{"))
     return latest_downloads(ok).select("symbol", "download_id", "body")
 
 
