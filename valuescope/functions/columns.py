@@ -22,25 +22,40 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Each helper accepts a Column or SQL text (a column name or expression).
+# Given text, it builds the whole expression in one call to the JVM, which
+# keeps plan construction cheap for tables with many derived columns.
+
+def _finite_sql(x: str) -> str:
+    return f"CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN NULL ELSE {x} END"
+
+
 def finite(c) -> Column:
     """The value when it is a finite number, else NULL (NaN and infinities become NULL)."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(_finite_sql(f"({c})"))
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
 
 def parse_amount(c) -> Column:
     """Parse an amount given as text ('16823263000.00') or number; NULL unless finite."""
-    return finite(_col(c).cast("string").try_cast("double"))
+    if isinstance(c, str):
+        return F.expr(_finite_sql(f"try_cast(CAST(({c}) AS STRING) AS DOUBLE)"))
+    return finite(c.cast("string").try_cast("double"))
 
 
 def parse_iso_date(c) -> Column:
     """Parse text written exactly yyyy-MM-dd into a date; anything else is NULL."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN ({c}) RLIKE '{_ISO_DATE}' THEN try_to_date(({c}), 'yyyy-MM-dd') END")
     return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def safe_divide(a, b) -> Column:
     """a / b, but 0 when b is 0 (even if a is NULL) and NULL when b is NULL."""
+    if isinstance(a, str) and isinstance(b, str):
+        return F.expr(f"CASE WHEN ({b}) IS NULL THEN CAST(NULL AS DOUBLE) WHEN ({b}) = 0 THEN CAST(0 AS DOUBLE) "
+                      f"ELSE CAST(({a}) AS DOUBLE) / ({b}) END")
     a, b = _col(a), _col(b)
     return F.when(b.isNull(), F.lit(None).cast("double")) \
         .when(b == 0, F.lit(0.0)) \

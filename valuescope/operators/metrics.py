@@ -22,19 +22,19 @@ def valuation_ratio_columns(shares="commonStockSharesOutstanding", equity_for_ro
                             debt=("longTermDebtTotal", "shortLongTermDebtTotal"),
                             book_equity="totalStockholderEquity") -> dict[str, Column]:
     """The nine per-period ratios as named expressions; input columns are arguments."""
-    price, sh = F.col("Price"), F.col(shares)
-    bvps = safe_divide(book_equity, sh)
-    debt_sum = F.col(debt[0]) + F.col(debt[1])
+    sh = f"`{shares}`"
+    bvps = f"CASE WHEN {sh} IS NULL THEN CAST(NULL AS DOUBLE) WHEN {sh} = 0 THEN CAST(0 AS DOUBLE) " \
+           f"ELSE CAST(`{book_equity}` AS DOUBLE) / {sh} END"
     return {
-        "marketCapitalization": price * sh,
-        "ROE": safe_divide("netIncome", equity_for_roe),
-        "PE": safe_divide(price, "EPS"),
+        "marketCapitalization": F.expr(f"Price * {sh}"),
+        "ROE": safe_divide("netIncome", f"`{equity_for_roe}`"),
+        "PE": safe_divide("Price", "EPS"),
         "dividends": safe_divide("dividendsPaid", sh),
-        "dividendYield": safe_divide("dividendsPaid", price),
-        "DE": safe_divide(debt_sum, book_equity),
+        "dividendYield": safe_divide("dividendsPaid", "Price"),
+        "DE": safe_divide(f"`{debt[0]}` + `{debt[1]}`", f"`{book_equity}`"),
         "currentRatio": safe_divide("totalCurrentAssets", "totalCurrentLiabilities"),
-        "BVPS": bvps,
-        "PB": safe_divide(price, bvps),
+        "BVPS": F.expr(bvps),
+        "PB": safe_divide("Price", bvps),
     }
 
 

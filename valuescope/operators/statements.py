@@ -120,23 +120,29 @@ def join_statements(rows: DataFrame) -> DataFrame:
         parse_iso_date("date_text").alias("date"),
         parse_iso_date("filing_text").alias("filing_date"),
         "currency_symbol",
-        *[parse_amount(item).alias(item) for item in STATEMENT_ITEMS],
+        *[parse_amount(f"`{item}`").alias(item) for item in STATEMENT_ITEMS],
     )
 
 
-def _earnings_values(period_type_col, rec) -> list:
-    quarterly = period_type_col == "quarterly"
-    return ([parse_amount(rec["epsActual"]).alias("EPS")]
-            + [F.when(quarterly, parse_amount(rec[v])).alias(v) for v in EARNINGS_VALUES])
+def _earnings_values(period_type: str, rec: str) -> list:
+    """EPS of any record; the other three values only for quarterly (History) records."""
+    return ([parse_amount(f"{rec}['epsActual']").alias("EPS")]
+            + [F.expr(f"CASE WHEN {period_type} = 'quarterly' THEN "
+                      f"{_amount_text(f'{rec}[{chr(39)}{v}{chr(39)}]')} END").alias(v) for v in EARNINGS_VALUES])
+
+
+def _amount_text(x: str) -> str:
+    return (f"CASE WHEN isnan(try_cast(CAST(({x}) AS STRING) AS DOUBLE)) OR "
+            f"abs(try_cast(CAST(({x}) AS STRING) AS DOUBLE)) = double('inf') THEN NULL "
+            f"ELSE try_cast(CAST(({x}) AS STRING) AS DOUBLE) END")
 
 
 def flatten_earnings(rows: DataFrame) -> DataFrame:
     """One row per earnings record; History rows are quarterly, Annual rows yearly."""
-    rec = F.col("record")
     return earnings_records(rows).select(
         "symbol", "period_type", "period_key",
-        parse_iso_date(rec["date"]).alias("date"),
-        *_earnings_values(F.col("period_type"), rec))
+        parse_iso_date("record['date']").alias("date"),
+        *_earnings_values("period_type", "record"))
 
 
 def join_earnings_records(rows: DataFrame, keep_records: bool = False) -> DataFrame:
@@ -148,7 +154,6 @@ def join_earnings_records(rows: DataFrame, keep_records: bool = False) -> DataFr
     m = match_statements(rows, keep_records).alias("m")
     e = earnings_records(rows).select(
         "symbol", "period_type", F.col("record")["date"].alias("eps_date_text"), "record").alias("e")
-    rec = F.col("e.record")
     joined = m.join(e, (F.col("m.symbol") == F.col("e.symbol"))
                     & (F.col("m.period_type") == F.col("e.period_type"))
                     & (F.col("m.date_text") == F.col("e.eps_date_text")), "inner")
@@ -158,8 +163,8 @@ def join_earnings_records(rows: DataFrame, keep_records: bool = False) -> DataFr
         parse_iso_date("m.date_text").alias("date"),
         parse_iso_date("m.filing_text").alias("filing_date"),
         F.col("m.currency_symbol").alias("currency_symbol"),
-        *[parse_amount(F.col(f"m.{item}")).alias(item) for item in STATEMENT_ITEMS],
-        *_earnings_values(F.col("m.period_type"), rec),
+        *[parse_amount(f"m.`{item}`").alias(item) for item in STATEMENT_ITEMS],
+        *_earnings_values("m.period_type", "e.record"),
         *[F.col(f"m.{r}").alias(r) for r in RECORD_COLUMNS if keep_records])
 
 

@@ -55,7 +55,7 @@ def wide_from_rows(doc_rows: DataFrame, daily: DataFrame,
     priced = rows.join(period_prices(doc_rows, daily, lookback_days), ["symbol", "date"], "left")
     out = with_peg(with_eps_growth(with_valuation_ratios(priced)))
     extra = RECORD_COLUMNS if keep_records else ()
-    return out.select(*[finite(c).alias(c) if c in WIDE_DOUBLE_COLUMNS else F.col(c)
+    return out.select(*[finite(f"`{c}`").alias(c) if c in WIDE_DOUBLE_COLUMNS else F.col(c)
                         for c in WIDE_COLUMNS], *extra)
 
 

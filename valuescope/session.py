@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the library relies on.  Duplicate map keys in a JSON document keep
-# the last value instead of failing the whole job; timestamps are UTC.
+# the last value instead of failing the whole job; timestamps are UTC.  Python
+# call-site capture is off: it costs several JVM round trips per column
+# expression while plans are built.
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
