@@ -180,24 +180,28 @@ def _wide(t: Tables) -> DataFrame:
     return wide.fundamentals_wide(t.rows, t.eod_prices)
 
 
+def _period_metrics(t: Tables) -> DataFrame:
+    return wide.period_metrics(t.rows, t.eod_prices)
+
+
 def valuation_ratios(spark, base_dir):
-    return _wide(Tables(spark, base_dir)).select(
+    return _period_metrics(Tables(spark, base_dir)).select(
         "symbol", "period_type", "date", "marketCapitalization", "ROE", "PE", "dividends",
         "dividendYield", "DE", "currentRatio", "BVPS", "PB")
 
 
 def eps_growth_quarterly(spark, base_dir):
-    return _wide(Tables(spark, base_dir)).where(F.col("period_type") == "quarterly") \
+    return _period_metrics(Tables(spark, base_dir)).where(F.col("period_type") == "quarterly") \
         .select("symbol", "date", "EPS", "EPS_growth")
 
 
 def eps_growth_annual(spark, base_dir):
-    return _wide(Tables(spark, base_dir)).where(F.col("period_type") == "yearly") \
+    return _period_metrics(Tables(spark, base_dir)).where(F.col("period_type") == "yearly") \
         .select("symbol", "date", "EPS", "EPS_growth")
 
 
 def peg_ratio(spark, base_dir):
-    return _wide(Tables(spark, base_dir)).select("symbol", "period_type", "date", "PE", "EPS_growth", "PEG")
+    return _period_metrics(Tables(spark, base_dir)).select("symbol", "period_type", "date", "PE", "EPS_growth", "PEG")
 
 
 def peg_ttm(spark, base_dir):

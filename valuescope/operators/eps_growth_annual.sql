@@ -87,7 +87,6 @@ good AS (
          CASE WHEN em.period_type = 'quarterly' THEN CASE WHEN isfinite(TRY_CAST(json_extract_string(erec, '$.epsDifference') AS DOUBLE)) THEN TRY_CAST(json_extract_string(erec, '$.epsDifference') AS DOUBLE) END END AS epsDifference,
          CASE WHEN em.period_type = 'quarterly' THEN CASE WHEN isfinite(TRY_CAST(json_extract_string(erec, '$.surprisePercent') AS DOUBLE)) THEN TRY_CAST(json_extract_string(erec, '$.surprisePercent') AS DOUBLE) END END AS surprisePercent
   FROM em JOIN fy ON fy.symbol = em.symbol
-  WHERE em.symbol IN (SELECT symbol FROM good)
 ), pdates AS (
   SELECT DISTINCT symbol, date FROM typed WHERE date IS NOT NULL
 ), looked AS (

@@ -59,6 +59,18 @@ def wide_from_rows(doc_rows: DataFrame, daily: DataFrame,
                         for c in WIDE_COLUMNS], *extra)
 
 
+def period_metrics(rows: DataFrame, prices: DataFrame,
+                   lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Wide-table columns for every matched period of every parsed document.
+
+    Unlike ``fundamentals_wide`` no symbol is skipped: a company without
+    prices or with an unknown fiscal month still gets its ratios (with a
+    NULL price or quarter label), so per-period metrics cover every
+    statement that matched.
+    """
+    return wide_from_rows(rows, merge_price_history(prices), lookback_days)
+
+
 def fundamentals_wide(rows: DataFrame, prices: DataFrame,
                       lookback_days: int = DEFAULT_LOOKBACK_DAYS, keep_records: bool = False) -> DataFrame:
     """The wide table over every buildable symbol.
