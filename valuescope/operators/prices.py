@@ -60,13 +60,15 @@ def reduce_price_versions(per_fetch: DataFrame) -> DataFrame:
 def price_history_quality(prices: DataFrame) -> DataFrame:
     """Per-symbol validation report of downloaded price rows.
 
-    Exact repeats are collapsed into counted groups first (a partial
-    aggregation), and every later step works on those groups, so a ticker
-    holding a large share of the rows is spread over many tasks until the
-    small per-symbol totals.
+    Rows are shuffled once on (symbol, trade_date, download_id): exact
+    repeats and same-download conflicts are both found inside that
+    partitioning, and a ticker holding a large share of the rows is spread
+    over its days.  Per-symbol totals are then partial aggregations of the
+    collapsed groups, so no task holds a whole ticker.
     """
     cols = prices.columns
-    groups = (prices.groupBy(*cols).agg(F.count("*").alias("c"))
+    groups = (prices.repartition("symbol", "trade_date", "download_id")
+              .groupBy(*cols).agg(F.count("*").alias("c"))
               .withColumn("date", parse_iso_date("trade_date")))
     totals = groups.groupBy("symbol").agg(
         F.sum("c").alias("n_rows"),
@@ -78,10 +80,10 @@ def price_history_quality(prices: DataFrame) -> DataFrame:
         F.sum(F.col("c") - 1).alias("n_repeated"),
         F.sum(F.when(F.col("adjusted_close").isNull(), F.col("c")).otherwise(0)).alias("n_null_adjusted"))
     conflicts = (groups.where(F.col("date").isNotNull() & F.col("adjusted_close").isNotNull())
-                 .groupBy("symbol", "date", "download_id")
+                 .groupBy("symbol", "trade_date", "download_id")
                  .agg(F.count_distinct("adjusted_close").alias("n_values"))
                  .where(F.col("n_values") >= 2)
-                 .groupBy("symbol").agg(F.count_distinct("date").alias("n_conflict_days")))
+                 .groupBy("symbol").agg(F.count_distinct("trade_date").alias("n_conflict_days")))
     return (totals.join(conflicts, "symbol", "left")
             .select("symbol", "n_rows", "n_bad_dates", "first_day", "last_day", "n_days",
                     "n_downloads", "n_repeated",
