@@ -60,35 +60,31 @@ def reduce_price_versions(per_fetch: DataFrame) -> DataFrame:
 def price_history_quality(prices: DataFrame) -> DataFrame:
     """Per-symbol validation report of downloaded price rows.
 
-    Rows are shuffled once on (symbol, trade_date, download_id): exact
-    repeats and same-download conflicts are both found inside that
-    partitioning, and a ticker holding a large share of the rows is spread
-    over its days.  Per-symbol totals are then partial aggregations of the
-    collapsed groups, so no task holds a whole ticker.
+    One grouping on (symbol, trade_date, download_id) counts each group's
+    rows, distinct rows (so exact repeats are rows minus distinct rows),
+    distinct adjusted closes (two or more is a conflict within one download)
+    and missing adjusted closes.  A ticker holding a large share of the rows
+    is spread over its days by that key; the per-symbol totals are then
+    partial aggregations of the small group rows.
     """
-    cols = prices.columns
-    groups = (prices.repartition("symbol", "trade_date", "download_id")
-              .groupBy(*cols).agg(F.count("*").alias("c"))
-              .withColumn("date", parse_iso_date("trade_date")))
-    totals = groups.groupBy("symbol").agg(
-        F.sum("c").alias("n_rows"),
-        F.sum(F.when(F.col("date").isNull(), F.col("c")).otherwise(0)).alias("n_bad_dates"),
+    keys = ["symbol", "trade_date", "download_id"]
+    others = [c for c in prices.columns if c not in keys]
+    per_key = (prices.groupBy(*keys)
+               .agg(F.count("*").alias("n"),
+                    F.count_distinct(F.struct(*others)).alias("n_distinct"),
+                    F.count_distinct("adjusted_close").alias("n_values"),
+                    F.sum(F.col("adjusted_close").isNull().cast("long")).alias("n_null"))
+               .withColumn("date", parse_iso_date("trade_date")))
+    return per_key.groupBy("symbol").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("date").isNull(), F.col("n")).otherwise(0)).alias("n_bad_dates"),
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),
         F.count_distinct("date").alias("n_days"),
         F.count_distinct("download_id").alias("n_downloads"),
-        F.sum(F.col("c") - 1).alias("n_repeated"),
-        F.sum(F.when(F.col("adjusted_close").isNull(), F.col("c")).otherwise(0)).alias("n_null_adjusted"))
-    conflicts = (groups.where(F.col("date").isNotNull() & F.col("adjusted_close").isNotNull())
-                 .groupBy("symbol", "trade_date", "download_id")
-                 .agg(F.count_distinct("adjusted_close").alias("n_values"))
-                 .where(F.col("n_values") >= 2)
-                 .groupBy("symbol").agg(F.count_distinct("trade_date").alias("n_conflict_days")))
-    return (totals.join(conflicts, "symbol", "left")
-            .select("symbol", "n_rows", "n_bad_dates", "first_day", "last_day", "n_days",
-                    "n_downloads", "n_repeated",
-                    F.coalesce("n_conflict_days", F.lit(0)).cast("long").alias("n_conflict_days"),
-                    "n_null_adjusted"))
+        F.sum(F.col("n") - F.col("n_distinct")).alias("n_repeated"),
+        F.count_distinct(F.when(F.col("n_values") >= 2, F.col("date"))).alias("n_conflict_days"),
+        F.sum("n_null").alias("n_null_adjusted"))
 
 
 def join_price_exact(periods: DataFrame, daily: DataFrame) -> DataFrame:
