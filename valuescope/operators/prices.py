@@ -60,20 +60,22 @@ def reduce_price_versions(per_fetch: DataFrame) -> DataFrame:
 def price_history_quality(prices: DataFrame) -> DataFrame:
     """Per-symbol validation report of downloaded price rows.
 
-    One grouping on (symbol, trade_date, download_id) counts each group's
-    rows, distinct rows (so exact repeats are rows minus distinct rows),
-    distinct adjusted closes (two or more is a conflict within one download)
-    and missing adjusted closes.  A ticker holding a large share of the rows
-    is spread over its days by that key; the per-symbol totals are then
-    partial aggregations of the small group rows.
+    The rows are shuffled once on (symbol, trade_date, download_id); three
+    aggregations then run inside that partitioning without further
+    shuffles: exact rows with their multiplicity (repeats), distinct
+    adjusted closes per key (two or more non-null values is a conflict
+    within one download) and per-key totals.  A ticker holding a large share
+    of the rows is spread over its days; the per-symbol totals are partial
+    aggregations of the small per-key rows.
     """
     keys = ["symbol", "trade_date", "download_id"]
-    others = [c for c in prices.columns if c not in keys]
-    per_key = (prices.groupBy(*keys)
-               .agg(F.count("*").alias("n"),
-                    F.count_distinct(F.struct(*others)).alias("n_distinct"),
-                    F.count_distinct("adjusted_close").alias("n_values"),
-                    F.sum(F.col("adjusted_close").isNull().cast("long")).alias("n_null"))
+    exact = (prices.repartition(*keys).groupBy(*prices.columns).agg(F.count("*").alias("c")))
+    per_value = exact.groupBy(*keys, "adjusted_close").agg(
+        F.sum("c").alias("c"), F.sum(F.col("c") - 1).alias("repeats"))
+    per_key = (per_value.groupBy(*keys)
+               .agg(F.sum("c").alias("n"), F.sum("repeats").alias("repeats"),
+                    F.count("adjusted_close").alias("n_values"),
+                    F.sum(F.when(F.col("adjusted_close").isNull(), F.col("c")).otherwise(0)).alias("n_null"))
                .withColumn("date", parse_iso_date("trade_date")))
     return per_key.groupBy("symbol").agg(
         F.sum("n").alias("n_rows"),
@@ -82,7 +84,7 @@ def price_history_quality(prices: DataFrame) -> DataFrame:
         F.max("date").alias("last_day"),
         F.count_distinct("date").alias("n_days"),
         F.count_distinct("download_id").alias("n_downloads"),
-        F.sum(F.col("n") - F.col("n_distinct")).alias("n_repeated"),
+        F.sum("repeats").alias("n_repeated"),
         F.count_distinct(F.when(F.col("n_values") >= 2, F.col("date"))).alias("n_conflict_days"),
         F.sum("n_null").alias("n_null_adjusted"))
 
