@@ -38,6 +38,10 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
 
+    def _key(self, what: str, *tables: DataFrame) -> tuple:
+        files = tuple(tuple(sorted(t.inputFiles())) for t in tables)
+        return (self.spark.sparkContext.applicationId, self.base_dir, what, files)
+
     @property
     def rows(self) -> DataFrame:
         """Document rows of the newest downloads, parsed once and staged as Parquet.
@@ -45,11 +49,23 @@ class Tables:
         A session reuses the staged rows while the input files are unchanged.
         """
         docs = self.fundamental_docs
-        key = (self.spark.sparkContext.applicationId, self.base_dir, tuple(sorted(docs.inputFiles())))
+        key = self._key("document-rows", docs)
         if key not in _STAGED:
             _STAGED[key] = stage(self.spark, documents.document_rows(docs), "document-rows")
         return _STAGED[key]
 
+    @property
+    def wide(self) -> DataFrame:
+        """The wide table, built once per session and input files and staged as Parquet.
+
+        Snapshots, screens, exports and stores all start from it, so a session
+        that runs several of them builds it once.
+        """
+        key = self._key("wide", self.fundamental_docs, self.eod_prices)
+        if key not in _STAGED:
+            _STAGED[key] = stage(self.spark, wide.fundamentals_wide(self.rows, self.eod_prices), "wide")
+        return _STAGED[key]
+
 
 def _parsed(t: Tables) -> DataFrame:
     return t.rows
@@ -161,8 +177,7 @@ def join_price_asof(spark, base_dir, lookback_days: int = px.DEFAULT_LOOKBACK_DA
 # Wide table, line items, quarantine -------------------------------------------
 
 def fundamentals_wide(spark, base_dir):
-    t = Tables(spark, base_dir)
-    return wide.fundamentals_wide(t.rows, t.eod_prices)
+    return Tables(spark, base_dir).wide
 
 
 def fundamentals_line_items(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
@@ -177,7 +192,7 @@ def quarantine_bad_symbols(spark, base_dir):
 # Metrics -----------------------------------------------------------------------
 
 def _wide(t: Tables) -> DataFrame:
-    return wide.fundamentals_wide(t.rows, t.eod_prices)
+    return t.wide
 
 
 def _period_metrics(t: Tables) -> DataFrame:
