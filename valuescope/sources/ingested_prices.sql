@@ -15,10 +15,10 @@ WITH ok AS (
   FROM fields
 ),
 v AS (
-  SELECT symbol, CASE WHEN regexp_matches(trade_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(trade_date, '%Y-%m-%d')::DATE END AS date, adjusted_close, close, volume, fetched_at::TIMESTAMP AS fetched_at
+  SELECT symbol, CASE WHEN regexp_matches(trade_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(trade_date, '%Y-%m-%d')::DATE END AS date, adjusted_close, close, volume, timezone('UTC', fetched_at) AS fetched_at
   FROM eod_prices
   UNION ALL
-  SELECT symbol, date, adjusted_close, close, volume, requested_at::TIMESTAMP FROM parsed WHERE date IS NOT NULL
+  SELECT symbol, date, adjusted_close, close, volume, timezone('UTC', requested_at) FROM parsed WHERE date IS NOT NULL
 ), newest AS (
   SELECT *, max(fetched_at) OVER (PARTITION BY symbol, date) AS newest_at FROM v WHERE date IS NOT NULL
 )

@@ -9,7 +9,7 @@ WITH d AS (
          coalesce(json_valid(body) AND left(ltrim(body, E' \t\n\r'), 1) = '{', false) AS parsed
   FROM latest
 )
-SELECT symbol, download_id, fetched_at::TIMESTAMP AS fetched_at, parsed,
+SELECT symbol, download_id, timezone('UTC', fetched_at) AS fetched_at, parsed,
        CASE WHEN parsed THEN json_extract_string(body, '$.General.FiscalYearEnd') END AS fiscal_year_end,
        CASE WHEN parsed AND json_type(body, '$.Financials.Balance_Sheet.quarterly') = 'OBJECT'
             THEN len(json_keys(body, '$.Financials.Balance_Sheet.quarterly')) END::INTEGER AS n_quarterly,
