@@ -53,7 +53,12 @@ def incremental_refresh(spark: SparkSession, rows: DataFrame, prices: DataFrame,
     """
     run_id = uuid.uuid4().hex
     work = work_list(spark, listing, store, symbols).cache()
-    wide = fundamentals_wide(rows, prices).join(work, "symbol", "left_semi")
+    # Each symbol's rows depend only on its own documents and prices, so the
+    # build reads just the work list's inputs and gives the same rows as a
+    # build over the whole market.
+    rows = rows.join(work, "symbol", "left_semi")
+    prices = prices.join(work, "symbol", "left_semi")
+    wide = fundamentals_wide(rows, prices)
     data_path = f"{store.rstrip('/')}/data"
     (wide.repartition("symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("symbol").parquet(data_path))

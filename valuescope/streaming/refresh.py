@@ -56,9 +56,12 @@ def run_refresh(spark: SparkSession, source_dir: str, prices: DataFrame, store:
         newer = newer.cache()
         rows = document_rows(newer)
         versions = newer.select("symbol", "download_id", "fetched_at")
-        wide = fundamentals_wide(rows, prices).join(versions, "symbol")
+        # A symbol's rows depend only on its own document and prices, so only the
+        # batch's symbols' prices are read and merged.
+        batch_prices = prices.join(versions.select("symbol"), "symbol", "left_semi")
+        wide = fundamentals_wide(rows, batch_prices).join(versions, "symbol")
         wide.write.mode("overwrite").parquet(f"{root}/wide/batch={batch_id}")
-        (checked_documents(rows, prices).where(F.col("reason").isNotNull()).select("symbol", "reason")
+        (checked_documents(rows, batch_prices).where(F.col("reason").isNotNull()).select("symbol", "reason")
          .write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}"))
         versions.write.mode("overwrite").parquet(f"{root}/index/batch={batch_id}")
         newer.unpersist()
