@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuescope.llm.sizing import broadcast_if_small
@@ -68,12 +68,17 @@ def _tilts(histogram: DataFrame, targets: DataFrame, most: float) -> DataFrame:
         (F.sum(F.col("size") * F.col("docs")) / F.sum("docs")).alias("mean"), F.min("size").alias("smallest"))
     state = _join_source(shapes, targets).select("source", "mean", "target", F.lit(0.0).alias("tilt"), F.lit(-700.0).alias("low"), ceiling.alias("high"))
     state = stage(spark, state, "tilts")
+
+    def exact_sum(terms: Column) -> Column:
+        """A sum that doesn't depend on the order of its terms, so that reruns agree."""
+        return F.sum(terms.cast("decimal(28,6)")).cast("double")
+
     for _ in range(MAX_STEPS):
         x = F.col("size") / F.col("mean")
         free = F.exp(F.col("tilt") * x)
         sums = _join_source(histogram, state).groupBy("source", "mean", "target", "tilt", "low", "high").agg(
-            F.sum(F.col("docs") * F.col("size") * F.least(free, F.lit(float(most)))).alias("total"),
-            F.sum(F.when(free < most, F.col("docs") * F.col("size") * free * x).otherwise(0.0)).alias("slope"))
+            exact_sum(F.col("docs") * F.col("size") * F.least(free, F.lit(float(most)))).alias("total"),
+            exact_sum(F.when(free < most, F.col("docs") * F.col("size") * free * x).otherwise(0.0)).alias("slope"))
         error = F.col("total") - F.col("target")
         low, high = F.when(error < 0, F.col("tilt")).otherwise(F.col("low")), \
             F.when(error > 0, F.col("tilt")).otherwise(F.col("high"))
