@@ -13,11 +13,12 @@ joined by shuffle.
 from __future__ import annotations
 
 import json
+import os
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 from valuescope.plans.staging import stage
 
 FREQUENT = 200_000
-BUFFERED = 300_000
+BUFFERED = 100_000
 # The split pattern of the byte-level pre-tokenizer.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -71,52 +72,71 @@ def pre_tokenizer(definition: str) -> Callable[[str], Counter]:
 
 
 def _vocabulary(definition: Broadcast) -> Callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies, found = pre_tokenizer(definition.value), Counter()
+
+        def counts() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())],
+                                              ["piece", "n"])
+
         for batch in batches:
-            for text in batch["text"].dropna():
-                found.update(frequencies(text))
+            for text in batch["text"]:
+                found.update(frequencies(text.as_py() or ""))
                 if len(found) > BUFFERED:
-                    yield pd.DataFrame(found.items(), columns=["piece", "n"])
-                    found = Counter()
-        yield pd.DataFrame(found.items(), columns=["piece", "n"])
+                    yield counts()
+                    found.clear()
+        yield counts()
 
     return run
 
 
 def _encoded(definition: Broadcast) -> Callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         tokenizer = Tokenizer.from_str(definition.value)
         for batch in batches:
-            encodings = tokenizer.encode_batch_fast(batch["piece"].tolist(), add_special_tokens=False)
-            yield batch.assign(tokens=[len(e) for e in encodings])
+            encodings = tokenizer.encode_batch_fast(batch["piece"].to_pylist(), add_special_tokens=False)
+            yield batch.append_column("tokens", pa.array([len(e) for e in encodings], pa.int32()))
 
     return run
 
 
 def _summed(definition: Broadcast, known: Broadcast) -> Callable:
     """A row with each document's tokens in frequent pre-tokens, and one for every other pre-token it has."""
-    columns = ["row", "doc", "n_bytes", "piece", "n", "rare"]
+    schema = pa.schema([("row", pa.int64()), ("doc", pa.string()), ("n_bytes", pa.int64()), ("piece", pa.string()),
+                        ("n", pa.int64()), ("rare", pa.bool_())])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies, tokens, rows = pre_tokenizer(definition.value), known.value, []
         for batch in batches:
-            for row, doc, text in zip(batch["row"], batch["doc"], batch["text"]):
-                total = 0
-                for piece, n in frequencies(text or "").items():
+            for row, doc, value in zip(batch["row"].to_pylist(), batch["doc"].to_pylist(), batch["text"]):
+                text, total = value.as_py() or "", 0
+                for piece, n in frequencies(text).items():
                     if piece in tokens:
                         total += n * tokens[piece]
                     else:
                         rows.append((row, None, 0, piece, n, True))
-                rows.append((row, doc, len((text or "").encode("utf-8", "replace")), str(row), total, False))
+                rows.append((row, doc, len(text.encode()), str(row), total, False))
                 if len(rows) > BUFFERED:
-                    yield pd.DataFrame(rows, columns=columns)
+                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
                     rows = []
-        yield pd.DataFrame(rows, columns=columns)
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return run
 
 
+def _least_frequency(pieces: DataFrame, most: int) -> int:
+    """The lowest frequency from which on at most ``most`` pieces are as frequent."""
+    least, total = 1 << 62, 0
+    for level in pieces.groupBy("n").count().orderBy(F.desc("n")).limit(most).collect():
+        total += level["count"]
+        if total > most:
+            break
+        least = level["n"]
+    return least
+
+
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens) of each document.
 
@@ -128,15 +148,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, frequen
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    distinct = docs.select("text").mapInPandas(_vocabulary(definition), "piece string, n long") \
+    distinct = docs.select("text").mapInArrow(_vocabulary(definition), "piece string, n long") \
         .groupBy("piece").agg(F.sum("n").alias("n"))
-    pieces = stage(spark, distinct.mapInPandas(_encoded(definition), "piece string, n long, tokens int"), "pre-tokens")
-    top = pieces.orderBy(F.desc("n"), "piece").limit(frequent).toPandas()
+    pieces = stage(spark, distinct.mapInArrow(_encoded(definition), "piece string, n long, tokens int"), "pre-tokens")
+    top = pieces.where(F.col("n") >= _least_frequency(pieces, frequent)).select("piece", "tokens").toPandas()
     known = spark.sparkContext.broadcast(dict(zip(top["piece"], top["tokens"].tolist())))
 
     # The row number tells repeated documents apart; ids travel as text, which any id column survives.
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("string").alias("doc"), "text")
-    parts = rows.mapInPandas(_summed(definition, known),
+    parts = rows.mapInArrow(_summed(definition, known),
                              "row long, doc string, n_bytes long, piece string, n long, rare boolean")
     counted = parts.join(pieces.select(F.col("piece").alias("_piece"), "tokens"),
                          F.col("rare") & (F.col("piece") == F.col("_piece")), "left")
