@@ -39,7 +39,8 @@ def main(argv=None) -> None:
             print(f"{name}: {path}")
     elif args.command == "screen":
         job = jobs.screen_any if args.any else jobs.screen_all
-        job(spark, args.tables, as_of, args.filters, args.positive_only).orderBy("symbol").show(1000, False)
+        passing = job(spark, args.tables, as_of, args.filters, args.positive_only).orderBy("symbol").cache()
+        passing.show(passing.count(), False)
     else:
         if not args.store:
             parser.error("refresh needs --store")

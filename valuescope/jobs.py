@@ -39,7 +39,10 @@ class Tables:
         return read_table(self.spark, self.base_dir, name)
 
     def _key(self, what: str, *tables: DataFrame) -> tuple:
-        files = tuple(tuple(sorted(t.inputFiles())) for t in tables)
+        """Changes when any input file is replaced: the files' paths, sizes and times, as a count and a sum of hashes."""
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = tuple(tuple(t.select(file.alias("f")).distinct().agg(
+            F.count("*"), F.sum(F.xxhash64("f").cast("decimal(38,0)"))).first()) for t in tables)
         return (self.spark.sparkContext.applicationId, self.base_dir, what, files)
 
     @property

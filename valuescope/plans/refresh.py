@@ -66,7 +66,7 @@ def incremental_refresh(spark: SparkSession, rows: DataFrame, prices: DataFrame,
         .join(work, "symbol", "left_semi").select("symbol", "reason", F.lit(run_id).alias("run_id"))
     rejected.write.mode("append").parquet(f"{store.rstrip('/')}/_rejected")
     work.select("symbol", F.lit(run_id).alias("run_id")).write.mode("append").parquet(f"{store.rstrip('/')}/_done")
-    appended = spark.read.parquet(data_path).join(
+    appended = spark.read.schema(wide.schema).parquet(data_path).join(
         done_symbols(spark, store).where(F.col("run_id") == run_id), "symbol", "left_semi")
     work.unpersist()
     return appended

@@ -46,15 +46,19 @@ def read_prices_csv_by_symbol(spark: SparkSession, path: str) -> DataFrame:
                      F.col("Close").alias("close"), F.col("Volume").alias("volume"))
 
 
+# Text comes back as it was: with its outer blanks, and with empty text apart from null.
+EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N"}
+
+
 def write_table_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV with a header and no index column, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").csv(path)
+    df.write.mode("overwrite").option("header", True).option("dateFormat", "yyyy-MM-dd").options(**EXACT_TEXT).csv(path)
 
 
 def read_table_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV table written by ``write_table_csv``; the header is checked against the schema."""
     return (spark.read.schema(schema).option("header", True).option("enforceSchema", False)
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+            .option("dateFormat", "yyyy-MM-dd").options(**EXACT_TEXT).csv(path))
 
 
 def successful_payloads(docs: DataFrame) -> DataFrame:
@@ -74,7 +78,8 @@ def write_raw_payloads(docs: DataFrame, path: str) -> None:
 
 
 def read_raw_payloads(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select("symbol", "download_id", "body")
+    return spark.read.schema("download_id long, body string, symbol string").parquet(path) \
+        .select("symbol", "download_id", "body")
 
 
 def write_document_files(docs: DataFrame, path: str) -> None:

@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 
 def write_fundamentals_store(wide: DataFrame, path: str) -> None:
     out = wide.withColumn("year", F.year("date")).withColumn("quarter", F.col("Fiscal_Quarter"))
-    (out.repartitionByRange("year", "quarter", "symbol", "date").sortWithinPartitions("symbol", "date")
+    (out.repartitionByRange("year", "quarter", "symbol", "date").sortWithinPartitions("year", "quarter", "symbol", "date")
      .write.mode("overwrite").partitionBy("year", "quarter").parquet(path))
 
 
 def write_prices_store(daily: DataFrame, path: str) -> None:
     out = daily.withColumn("year", F.year("date"))
-    (out.repartitionByRange("year", "symbol", "date").sortWithinPartitions("symbol", "date")
+    (out.repartitionByRange("year", "symbol", "date").sortWithinPartitions("year", "symbol", "date")
      .write.mode("overwrite").partitionBy("year").parquet(path))
 
 

@@ -69,18 +69,14 @@ def parse_documents(latest: DataFrame) -> DataFrame:
     """Parse each body once against the declared schema.
 
     Adds ``doc`` (the parsed struct), ``blank`` (body empty or white space) and
-    ``parsed``.  A syntax error (cut-off body, error text) leaves every field
-    NULL with the text in ``_corrupt_record``; a section of the wrong shape
-    (``[]`` for an object) only nulls that section.  So a body counts as parsed
-    unless it is blank or its parse kept nothing at all.
+    ``parsed``: whether the body is one complete JSON object, whatever the
+    shape of its sections.  Inside brackets such a body is an array of one.
     """
     doc = F.from_json("body", DOCUMENT_SCHEMA,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     out = latest.withColumn("doc", doc).withColumn("blank", F.trim(F.col("body")) == "")
-    kept_something = (F.col("doc.General").isNotNull() | F.col("doc.Financials").isNotNull()
-                      | F.col("doc.Earnings").isNotNull())
-    parsed = (~F.col("blank") & F.col("doc").isNotNull()
-              & (F.col("doc._corrupt_record").isNull() | kept_something))
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    parsed = F.col("body").rlike(r"^\s*\{") & alone
     return out.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
 
 

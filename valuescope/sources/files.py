@@ -26,10 +26,15 @@ PRICE_FILE_SCHEMA = T.StructType([
 ])
 
 
+def _decoded(text):
+    """URL-decoded, with a plus sign left as it is."""
+    return F.url_decode(F.regexp_replace(text, r"\+", "%2B"))
+
+
 def _symbol_from_path(path_col, name_col):
+    """The symbol of a partition folder, whose name is escaped as such and again as part of a path, or of a file."""
     folder = F.regexp_extract(path_col, r"/symbol=([^/]+)/[^/]*$", 1)
-    decoded = F.url_decode(F.regexp_replace(folder, r"\+", "%2B"))
-    return F.when(folder != "", decoded).otherwise(file_stem(name_col))
+    return F.when(folder != "", _decoded(_decoded(folder))).otherwise(file_stem(_decoded(name_col)))
 
 
 def read_document_files(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
