@@ -64,9 +64,13 @@ def _tilts(histogram: DataFrame, targets: DataFrame, most: float) -> DataFrame:
     spark = histogram.sparkSession
     # All documents are at the highest rate from this tilt on; Newton steps that leave the bracket halve it.
     ceiling = math.log(most) * F.col("mean") / F.col("smallest") * (1 + 1e-9)
+    words = F.sum(F.col("size") * F.col("docs"))
     shapes = histogram.groupBy("source").agg(
-        (F.sum(F.col("size") * F.col("docs")) / F.sum("docs")).alias("mean"), F.min("size").alias("smallest"))
-    state = _join_source(shapes, targets).select("source", "mean", "target", F.lit(0.0).alias("tilt"), F.lit(-700.0).alias("low"), ceiling.alias("high"))
+        words.alias("words"), (words / F.sum("docs")).alias("mean"), F.min("size").alias("smallest"))
+    # A source that takes all it can is solved from the start; Newton steps would only creep up to the ceiling.
+    start = F.when(F.col("target") >= F.col("words") * float(most) * (1 - TOLERANCE), ceiling).otherwise(0.0)
+    state = _join_source(shapes, targets).select(
+        "source", "mean", "target", start.alias("tilt"), F.lit(-700.0).alias("low"), ceiling.alias("high"))
     state = stage(spark, state, "tilts")
 
     def exact_sum(terms: Column) -> Column:
