@@ -10,6 +10,7 @@ return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,6 +123,20 @@ def computed_eps(spark, base_dir):
     return statements.computed_eps(statements.join_statements(_parsed(Tables(spark, base_dir))))
 
 
+def restated_line_items(spark, base_dir):
+    """Amounts that changed between successive downloads of a symbol."""
+    from valuescope.operators import restatements
+    t = Tables(spark, base_dir)
+    rows = stage(spark, documents.download_rows(documents.with_symbol(t.fundamental_docs)), "download-rows")
+    return restatements.restated_line_items(rows)
+
+
+def eps_growth_scalar(spark, base_dir, from_date: dt.date | None = None, to_date: dt.date | None = None):
+    """Each company's growth from its first to its last annual EPS in a span of dates."""
+    from valuescope.operators.metrics import eps_growth_over_span
+    return eps_growth_over_span(flatten_earnings(spark, base_dir), from_date, to_date)
+
+
 # Fiscal calendar -------------------------------------------------------------
 
 def agg_first_report_year(spark, base_dir):
@@ -280,6 +295,21 @@ screen_eps_growth = _single("screen_eps_growth")
 screen_peg = _single("screen_peg")
 
 
+def daily_valuations(spark, base_dir):
+    """Every common stock on every trading day: its price over the newest annual report filed by then."""
+    from valuescope.plans import valuations
+    t = Tables(spark, base_dir)
+    return valuations.daily_valuations(_wide(t), px.merge_price_history(t.eod_prices), t.listings)
+
+
+def screen_backtest(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, filters=None, positive_only=False):
+    """One-year returns after annual reports that passed the screens and after those that didn't."""
+    from valuescope.plans import valuations
+    t = Tables(spark, base_dir)
+    return valuations.screen_backtest(_wide(t), px.merge_price_history(t.eod_prices), t.listings, as_of, filters,
+                                      positive_only)
+
+
 # Similarity -----------------------------------------------------------------------
 
 def rank_by_similarity(spark, base_dir, target: str | None = None, k: int = 10,
@@ -382,6 +412,18 @@ def sink_fundamentals_csv(spark, base_dir, path: str | None = None):
                        "marketCapitalization", "ROE", "PE", "PB", "EPS_growth", "PEG")
 
 
+def _database(spark, url: str | None, properties: dict | None) -> tuple[str, dict]:
+    """The given connection, or for a local session without one a Derby database inside its own process."""
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass a JDBC url")
+        url = f"jdbc:derby:memory:valuescope_{uuid.uuid4().hex[:8]};create=true"
+    props = dict(properties or {})
+    if url.startswith("jdbc:derby:"):
+        props.setdefault("driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    return url, props
+
+
 def sink_jdbc(spark, base_dir, url: str | None = None, table: str = "fundamentals_line_items",
               properties: dict | None = None, as_of: dt.date = DEFAULT_AS_OF):
     """Append the line-item table over JDBC and read the table back.
@@ -390,18 +432,20 @@ def sink_jdbc(spark, base_dir, url: str | None = None, table: str = "fundamental
     that only this process can see.
     """
     from valuescope.sinks import jdbc
-    if url is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("pass a JDBC url")
-        import uuid
-        url = f"jdbc:derby:memory:valuescope_{uuid.uuid4().hex[:8]};create=true"
-    props = dict(properties or {})
-    if url.startswith("jdbc:derby:"):
-        props.setdefault("driver", "org.apache.derby.jdbc.EmbeddedDriver")
+    url, props = _database(spark, url, properties)
     items = line_items.fundamentals_line_items(Tables(spark, base_dir).rows, as_of)
     jdbc.append_jdbc(items, url, table, props)
-    back = jdbc.read_jdbc(spark, url, table.upper() if url.startswith("jdbc:derby:") else table, props)
-    return back.select(*[F.col(c).alias(c) for c in back.columns]).withColumn("Year", F.col("Year").cast("int"))
+    back = jdbc.read_jdbc(spark, url, table, props, split_by="Year")
+    return back.withColumn("Year", F.col("Year").cast("int"))
+
+
+def append_wide_to_database(spark, base_dir, url: str | None = None, table: str = "Fundamentals",
+                            properties: dict | None = None):
+    """Append the wide table to a database table, whole or not at all, and read that table back."""
+    from valuescope.sinks import jdbc
+    url, props = _database(spark, url, properties)
+    jdbc.append_table(_wide(Tables(spark, base_dir)), url, table, props)
+    return jdbc.read_jdbc(spark, url, table, props, split_by="date")
 
 
 def sink_timeseries_store(spark, base_dir, path: str | None = None):
@@ -474,6 +518,15 @@ def streaming_refresh(spark, base_dir, store: str | None = None):
         "PE", "PB", "EPS_growth", "PEG")
 
 
+def build_from_folders(spark, documents_dir: str, prices_dir: str, out: str | None = None, symbols=None):
+    """Build the wide table from folders of per-symbol files, write it under ``out`` and read it back."""
+    from valuescope.plans import build
+    from valuescope.sinks import files
+    apply_conf(spark)
+    paths = build.build_from_folders(spark, documents_dir, prices_dir, out or new_work_dir(spark, "folder-build"), symbols)
+    return files.read_table_csv(spark, paths["wide"], _wide_schema())
+
+
 # Folder readers --------------------------------------------------------------------------------
 
 def scan_fundamentals_json(spark, base_dir, path: str | None = None):

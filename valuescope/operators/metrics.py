@@ -7,6 +7,8 @@ by position, newest first, as the wide table defines it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,3 +100,26 @@ def peg_ttm(quarterly_rows: DataFrame) -> DataFrame:
     peg = F.when(F.col("ttm_growth").isNotNull(),
                  safe_divide(F.col("pe_ttm"), F.col("ttm_growth") * 100))
     return df.select("symbol", "date", "ttm_eps", "pe_ttm", "ttm_growth", finite(peg).alias("peg_ttm"))
+
+
+def eps_growth(old, new, percent: bool = False) -> Column:
+    """Growth from one given EPS to another: 0 from a zero base; a negative base is not corrected."""
+    old, new = (F.col(c) if isinstance(c, str) else c for c in (old, new))
+    growth = F.when(old == 0, F.lit(0.0)).otherwise(new / old - 1)
+    return growth * 100 if percent else growth
+
+
+def eps_growth_over_span(earnings: DataFrame, from_date: dt.date | None = None,
+                         to_date: dt.date | None = None) -> DataFrame:
+    """Growth from each company's first to its last annual EPS between two dates, both included."""
+    rows = earnings.where("period_type = 'yearly' AND date IS NOT NULL AND EPS IS NOT NULL")
+    if from_date:
+        rows = rows.where(F.col("date") >= F.lit(from_date))
+    if to_date:
+        rows = rows.where(F.col("date") <= F.lit(to_date))
+    per_date = rows.groupBy("symbol", "date").agg(F.max(F.struct("period_key", "EPS"))["EPS"].alias("EPS"))
+    ends = per_date.groupBy("symbol").agg(
+        F.min("date").alias("old_date"), F.min_by("EPS", "date").alias("old_EPS"),
+        F.max("date").alias("new_date"), F.max_by("EPS", "date").alias("new_EPS")).where("old_date < new_date")
+    return ends.withColumns({"EPS_growth": eps_growth("old_EPS", "new_EPS"),
+                             "EPS_growth_percent": eps_growth("old_EPS", "new_EPS", percent=True)})

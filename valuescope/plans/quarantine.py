@@ -43,16 +43,15 @@ def checked_documents(rows: DataFrame, prices: DataFrame) -> DataFrame:
     return checked.withColumn("reason", reason).drop("has_prices")
 
 
-def buildable_rows(rows: DataFrame, prices: DataFrame) -> DataFrame:
-    """Document rows of the symbols that pass every check."""
-    good = checked_documents(rows, prices).where(F.col("reason").isNull()).select("symbol")
-    return rows.join(good, "symbol", "left_semi")
-
-
-def quarantine_bad_symbols(rows: DataFrame, prices: DataFrame, listings: DataFrame) -> DataFrame:
-    """(symbol, reason) for every requested symbol that fails a check."""
+def rejected_symbols(requested: DataFrame, rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """(symbol, reason) for every symbol of ``requested`` that fails a check."""
     checked = checked_documents(rows, prices).select("symbol", "reason", F.lit(True).alias("has_doc"))
-    requested = common_stocks(listings).unionByName(checked.select("symbol")).distinct()
     out = requested.join(checked, "symbol", "left").select(
         "symbol", F.when(F.col("has_doc").isNull(), "no_document").otherwise(F.col("reason")).alias("reason"))
     return out.where(F.col("reason").isNotNull())
+
+
+def quarantine_bad_symbols(rows: DataFrame, prices: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rejected ones among the common stocks and all symbols with a download."""
+    requested = common_stocks(listings).unionByName(envelopes(rows).select("symbol")).distinct()
+    return rejected_symbols(requested, rows, prices)

@@ -18,7 +18,7 @@ from valuescope.operators.prices import DEFAULT_LOOKBACK_DAYS, join_price_asof,
 from valuescope.operators.statements import (EARNINGS_VALUES, RECORD_COLUMNS, STATEMENT_ITEMS,
                                              join_earnings_records)
 from valuescope.functions import parse_iso_date
-from valuescope.plans.quarantine import document_failure
+from valuescope.plans.quarantine import document_failure, priced_symbols
 from valuescope.sources.documents import statement_records
 
 WIDE_COLUMNS = (
@@ -82,4 +82,4 @@ def fundamentals_wide(rows: DataFrame, prices: DataFrame,
     daily = merge_price_history(prices)
     good = rows.where(document_failure().isNull())
     out = wide_from_rows(good, daily, lookback_days, keep_records)
-    return out.join(daily.select("symbol").distinct(), "symbol", "left_semi")
+    return out.join(priced_symbols(prices), "symbol", "left_semi")

@@ -1,78 +1,49 @@
 """Per-symbol result tables: write one CSV per symbol, read back chosen symbols by name.
 
 Results of different versions may carry different columns, so the reader
-groups the chosen files by their header line and reads each group with its
-own schema, stacking the groups by column name.
+first finds the distinct header lines, reads the symbols of each with that
+header's own schema, and stacks them by column name.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from valuescope.sinks.files import EXACT_TEXT
+
 
 def write_symbol_tables(df: DataFrame, path: str) -> None:
     """One CSV result with a header per symbol; rewriting a symbol replaces only its result."""
     (df.repartition("symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("header", True).option("dateFormat", "yyyy-MM-dd").partitionBy("symbol").csv(path))
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _csv_files(spark: SparkSession, folder: str) -> list[str]:
-    p, fs = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return [str(s.getPath().toString()) for s in fs.listStatus(p)
-            if s.isFile() and s.getPath().getName().endswith(".csv")]
-
-
-def _header(spark: SparkSession, file: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p, fs = _fs(spark, file)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
+     .option("header", True).option("dateFormat", "yyyy-MM-dd").options(**EXACT_TEXT).partitionBy("symbol").csv(path))
 
 
 def read_symbol_tables(spark: SparkSession, path: str, schema: T.StructType, symbols=None) -> DataFrame:
     """Stack the stored results of ``symbols`` (all stored ones by default) by column name.
 
     ``schema`` types the known columns; unknown columns are read as text.
-    Symbols without a result contribute nothing.
+    Symbols without a result contribute nothing.  ``symbol`` is a partition
+    column, so only the chosen symbols' files are read.
     """
-    base = path.rstrip("/")
-    if symbols is None:
-        p, fs = _fs(spark, base)
-        folders = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
-        symbols = [f.split("=", 1)[1] for f in folders if f.startswith("symbol=")]
-    groups: dict[str, list[str]] = {}
-    for symbol in symbols:
-        for file in _csv_files(spark, f"{base}/symbol={symbol}"):
-            groups.setdefault(_header(spark, file), []).append(file)
-    known = {f.name: f.dataType for f in schema.fields}
-    out_fields = [f for f in schema.fields if f.name != "symbol"]
+    symbol = T.StructField("symbol", T.StringType())
+    wanted = F.lit(True) if symbols is None else F.col("symbol").isin(list(symbols))
+    files = spark.read.schema(T.StructType([T.StructField("value", T.StringType()), symbol])) \
+        .text(path, wholetext=True).where(wanted)
+    headers = files.select("symbol", F.regexp_extract("value", r"^[^\r\n]*", 0).alias("header")).distinct()
+    versions = [r["header"] for r in headers.select("header").distinct().collect()]
+
+    fields = {f.name: f for f in schema.fields if f.name != "symbol"}
+    nothing = spark.createDataFrame([], T.StructType([symbol, *fields.values()]))
     parts = []
-    for header, files in groups.items():
-        names = [h for h in header.split(",") if h]
-        group_schema = T.StructType([T.StructField(n, known.get(n, T.StringType())) for n in names])
-        part = (spark.read.schema(group_schema).option("header", True).option("enforceSchema", False)
-                .option("dateFormat", "yyyy-MM-dd").option("basePath", base).csv(files)
-                .withColumn("symbol", F.regexp_extract(F.input_file_name(), r"symbol=([^/]+)/", 1)))
+    for header in versions:
+        columns = [fields.get(n, T.StructField(n, T.StringType())) for n in header.split(",") if n]
+        part = spark.read.schema(T.StructType([*columns, symbol])).option("header", True) \
+            .option("dateFormat", "yyyy-MM-dd").options(**EXACT_TEXT).csv(path).where(wanted)
+        if len(versions) > 1:
+            part = part.join(headers.where(F.col("header") == header), "symbol", "left_semi")
         parts.append(part)
-    if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField("symbol", T.StringType())] + out_fields))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    for f in out_fields:
-        if f.name not in out.columns:
-            out = out.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return out
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts, nothing)

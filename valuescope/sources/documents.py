@@ -111,7 +111,12 @@ def _envelope(parsed: DataFrame) -> DataFrame:
 
 
 def document_rows(docs: DataFrame) -> DataFrame:
-    """Parse each symbol's newest download once and lay it out as rows.
+    """The rows of each symbol's newest download; see ``download_rows``."""
+    return download_rows(latest_downloads(docs))
+
+
+def download_rows(downloads: DataFrame) -> DataFrame:
+    """Parse each download (with its ``symbol``) once and lay it out as rows.
 
     Every statement record becomes a row (``section`` = statement name) and
     every earnings record a row (``section`` = 'Earnings', quarterly for
@@ -121,7 +126,7 @@ def document_rows(docs: DataFrame) -> DataFrame:
     cut off, error text) stay visible.  Envelope columns are on every row.
     All later operators read these rows, so the JSON is parsed only once.
     """
-    parsed = _envelope(parse_documents(latest_downloads(docs)))
+    parsed = _envelope(parse_documents(downloads))
     no_records = F.create_map(F.lit(""), F.lit(None).cast(RECORD))
     entries = [F.struct(F.lit(DOCUMENT).alias("section"), F.lit(None).cast("string").alias("period_type"),
                         no_records.alias("records"))]

@@ -43,10 +43,10 @@ def read_document_files(spark: SparkSession, path: str, pattern: str | None = No
     ``file_name`` is ``<symbol>.json``, ``fetched_at`` the file's modification
     time and ``download_id`` a hash of the file path.
     """
-    reader = spark.read.option("wholetext", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("recursiveFileLookup", True)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    df = reader.text(path)
+    df = reader.text(path, wholetext=True)
     meta = F.col("_metadata")
     symbol = _symbol_from_path(meta["file_path"], meta["file_name"])
     return df.select(F.xxhash64(meta["file_path"]).alias("download_id"),
@@ -55,6 +55,17 @@ def read_document_files(spark: SparkSession, path: str, pattern: str | None = No
                      F.col("value").alias("body"))
 
 
+def document_file_symbols(spark: SparkSession, path: str) -> DataFrame:
+    """The symbols that have a document file, empty files included.
+
+    Scans skip empty files, so the names come from the listing that Spark
+    makes of the folder before it reads it.
+    """
+    listed = spark.read.option("recursiveFileLookup", True).text(path).inputFiles()
+    files = spark.createDataFrame([(f,) for f in listed], "path string")
+    return files.select(_symbol_from_path(F.col("path"), F.substring_index("path", "/", -1)).alias("symbol")).distinct()
+
+
 def read_price_files(spark: SparkSession, path: str, pattern: str | None = "*.csv") -> DataFrame:
     """Daily price rows from saved price files, shaped like the price table.
 

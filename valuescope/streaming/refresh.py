@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuescope.plans.quarantine import checked_documents
+from valuescope.plans.staging import release, stage
 from valuescope.plans.wide import fundamentals_wide
-from valuescope.sources.documents import document_rows, latest_downloads
+from valuescope.sources.documents import document_rows, envelopes, latest_downloads
 from valuescope.sources.tables import FUNDAMENTAL_DOCS
 
 
@@ -53,18 +54,19 @@ def run_refresh(spark: SparkSession, source_dir: str, prices: DataFrame, store:
                    > F.struct(F.col("k.fetched_at"), F.col("k.download_id")))).select("n.*")
         else:
             newer = newest
-        newer = newer.cache()
-        rows = document_rows(newer)
-        versions = newer.select("symbol", "download_id", "fetched_at")
+        # Parsed once; every branch below reads the stored rows.
+        rows = stage(batch.sparkSession, document_rows(newer), "batch-document-rows")
+        versions = envelopes(rows).select("symbol", "download_id", "fetched_at")
         # A symbol's rows depend only on its own document and prices, so only the
         # batch's symbols' prices are read and merged.
         batch_prices = prices.join(versions.select("symbol"), "symbol", "left_semi")
         wide = fundamentals_wide(rows, batch_prices).join(versions, "symbol")
         wide.write.mode("overwrite").parquet(f"{root}/wide/batch={batch_id}")
-        (checked_documents(rows, batch_prices).where(F.col("reason").isNotNull()).select("symbol", "reason")
+        (checked_documents(rows, batch_prices).where(F.col("reason").isNotNull())
+         .select("symbol", "download_id", "fetched_at", "reason")
          .write.mode("overwrite").parquet(f"{root}/rejected/batch={batch_id}"))
         versions.write.mode("overwrite").parquet(f"{root}/index/batch={batch_id}")
-        newer.unpersist()
+        release(rows)
 
     query = (reader.load(source_dir).writeStream.foreachBatch(rebuild)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -80,6 +82,8 @@ def read_refreshed(spark: SparkSession, store: str) -> DataFrame:
 
 
 def read_rejected(spark: SparkSession, store: str) -> DataFrame:
-    """Rejected symbols with their reason, latest batch per symbol."""
-    rej = spark.read.parquet(f"{store.rstrip('/')}/rejected")
-    return (rej.groupBy("symbol").agg(F.max_by("reason", "batch").alias("reason")))
+    """Symbols whose newest download can't be built, with the reason."""
+    root = store.rstrip("/")
+    latest = _latest_versions(spark.read.parquet(f"{root}/index"))
+    return spark.read.parquet(f"{root}/rejected").join(latest, ["symbol", "download_id", "fetched_at"], "left_semi") \
+        .select("symbol", "reason")
