@@ -1,10 +1,12 @@
 """Corpus operators against brute-force versions, on small rows with odd cases among them."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import string
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -213,6 +215,31 @@ def test_scores_prefer_text_like_the_target(spark):
     assert rows[80] is None and rows[81] is None
 
 
+def test_scores_are_those_of_word_bigram_models(spark):
+    rng = random.Random(9)
+    # Both kinds of text have the same characters; only their words differ.
+    kinds = ["мало вода рука".split(), "лома даво кару".split()]
+    texts = [" ".join(rng.choices(kinds[i % 2], k=12)) for i in range(20)] + ["日本 日, Ünï!", " "]
+    docs = documents(spark, texts)
+    models = lm_scoring.fit(docs.where("doc_id < 16").withColumn("is_target", F.col("doc_id") % 2 == 0))
+    rows = {r.doc_id: r for r in lm_scoring.cross_entropy_difference(docs, models).collect()}
+
+    rings = [[""] + re.findall(r"[日本]|[^\W日本]+|[^\w\s]+", t.lower()) for t in texts]
+    words = {name: Counter(w for ring in own for w in ring) for name, own in (("target", rings[:16:2]), ("background", rings[:16]))}
+    pairs = {name: Counter(p for ring in own for p in zip(ring[-1:] + ring, ring))
+             for name, own in (("target", rings[:16:2]), ("background", rings[:16]))}
+    total, size = words["target"].total(), len(words["background"]) + 1
+    for i, ring in enumerate(rings):
+        for name in words:
+            scale = total / words[name].total()
+            loss = 0
+            for v, w in zip(ring[-1:] + ring, ring):
+                chance = (words[name][w] * scale + 5 / size) / (total + 5)
+                loss -= math.log((pairs[name][v, w] * scale + 5 * chance) / (words[name][v] * scale + 5))
+            assert rows[i][f"{name}_loss"] == pytest.approx(loss / len(texts[i]), abs=1e-5)
+    assert max(rows[i].score for i in (16, 18)) < 0 < min(rows[i].score for i in (17, 19))
+
+
 # Addresses and numbers below are made up for the tests.
 PERSONAL = [None, "", "a@b.c_x@d.e a@b..c@d.e @x.y a@@b.c 😀 q@w.e", "1.2.3.4.5.6.7.8 256.1.1.1 001.2.3.4 1.2.3",
             "4111 1111-1111 1111 4111  1111", "+1 (234) 567-8901. +12 +123456789012345678", "1" * 30000, "a" * 30000,

@@ -1,105 +1,138 @@
 """Score documents by cross-entropy difference between a target and a background language model.
 
-Both are character n-gram models of order ``ORDER`` over one vocabulary, the
-``SYMBOLS`` - 1 most frequent characters of the corpus and one symbol for all
-others.  They are counted over all documents, with the background's counts
-scaled to the target's total, so that both models are smoothed alike.  A
-document's score is the mean over its characters of the loss under the target
-model less the loss under the background model: the lower, the more it reads
-like the target.
-
-The number of possible n-grams is fixed (``SYMBOLS ** ORDER``), which bounds
-what the driver holds and broadcasts.
+Both are word bigram models over one vocabulary: every word of the corpus,
+however rare, and one more word for all that never occurred.  They are counted
+over all documents, with the background's counts scaled to the target's total,
+so that both models are smoothed alike.  A document's score is its loss under
+the target model less its loss under the background model, per character: the
+lower, the more it reads like the target.
+
+A text counts as a ring of its words and one boundary, so each word is
+predicted once and is once what a prediction starts from.  The loss of a word
+``w`` after ``v``, smoothed by the words' own frequencies, is then a sum
+
+    -log P(w | v) = -log P(w) + log(1 + c(v) / PRIOR) - log(1 + c(v w) / (PRIOR P(w)))
+
+of terms that each belong to a single word or pair.  The models are a stored
+table of these terms, which grows with the corpus; scoring joins the words and
+pairs of each document to it and adds up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SYMBOLS = 48
-ORDER = 4
-OTHER = SYMBOLS - 1
-PRIOR = 5.0  # the weight of the next shorter context, in observations
+from valuescope.llm.sizing import broadcast_if_small
+from valuescope.plans.staging import release, stage
 
-
-class LossModels(NamedTuple):
-    """The symbol of every character, and the loss of every n-gram's last symbol under each model, in nats."""
-
-    symbols: np.ndarray
-    target: np.ndarray
-    background: np.ndarray
+PRIOR = 5.0  # the weight of the words' own frequencies, in observations
+# Scripts written without blanks (Thai to Khmer, kana, Han); each of their characters is a word.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{UNSPACED}]|[^\W{UNSPACED}]+|[^\w\s]+")
+BOUNDARY = ""
+BATCH_BYTES = 4_000_000
+UNIT = 1e-6  # terms are whole numbers of this many nats, so that sums don't depend on their order
 
 
-def _characters(text: str) -> np.ndarray:
-    return np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-
+class LossModels(NamedTuple):
+    """gram, target and background (terms of the loss), and the loss of an unseen word after an unseen one."""
 
-def _grams(text: str, symbols: np.ndarray) -> np.ndarray:
-    """The number of each character's n-gram; a text begins as if after blanks."""
-    own = symbols[_characters(" " * (ORDER - 1) + text)].astype(np.int64)
-    codes = np.zeros(len(own) - ORDER + 1, np.int64)
-    for i in range(ORDER):
-        codes = codes * SYMBOLS + own[i:len(codes) + i]
-    return codes
+    terms: DataFrame
+    unseen: float
 
 
-def _character_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(0x110000, np.int64)
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``BATCH_BYTES`` of text."""
     for batch in batches:
-        for text in batch["text"]:
-            found, counts = np.unique(_characters(text), return_counts=True)
-            total[found] += counts
-    found = np.flatnonzero(total)
-    yield pd.DataFrame({"character": found, "n": total[found]})
-
-
-def _gram_counts(symbols: Broadcast) -> Callable:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((2, SYMBOLS ** ORDER), np.int64)
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["is_target"]):
-                found, counts = np.unique(_grams(text, symbols.value), return_counts=True)
-                total[1, found] += counts
-                if target:
-                    total[0, found] += counts
-        found = np.flatnonzero(total[1])
-        yield pd.DataFrame({"gram": found, "target": total[0, found], "background": total[1, found]})
-
-    return run
-
-
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """Losses from n-gram counts, each context length smoothed by the next shorter one."""
-    chance = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order in range(1, ORDER + 1):
-        own = counts.reshape(-1, *[SYMBOLS] * order).sum(axis=0)
-        chance = (own + PRIOR * chance) / (own.sum(axis=-1, keepdims=True) + PRIOR)
-    return -np.log(chance).astype(np.float32).ravel()
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BATCH_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of all words and of the pairs they end, text after text, and where each text starts (at its boundary)."""
+    words, starts = [], []
+    for text in texts.to_pylist():
+        starts.append(len(words))
+        words.append(BOUNDARY)
+        words += WORD.findall((text or "").lower())
+    codes = pd.util.hash_array(np.array(words, dtype=object), categorize=True)
+    before = np.roll(codes, 1)
+    before[starts] = codes[np.append(starts[1:], len(words)) - 1]
+    return codes.view(np.int64), (before * np.uint64(0x9E3779B97F4A7C15) + codes).view(np.int64), np.array(starts)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _slices(batches):
+        words, pairs, starts = _grams(batch["text"])
+        target = np.repeat(batch["is_target"].to_numpy(zero_copy_only=False), np.diff(np.append(starts, len(words))))
+        for grams in (words, pairs):
+            found, first, at, counts = np.unique(grams, return_index=True, return_inverse=True, return_counts=True)
+            ends = pa.array(words[first], mask=np.full(len(found), grams is words))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), ends, pa.array(np.bincount(at[target], minlength=len(found))), pa.array(counts)],
+                ["gram", "word", "target", "background"])
 
 
 def fit(docs: DataFrame) -> LossModels:
     """Count both models over ``docs``: text and is_target.  All documents are background, the target's too."""
     spark = docs.sparkSession
     usable = docs.where("text is not null").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    frequent = usable.select("text").mapInPandas(_character_counts, "character int, n long").groupBy("character") \
-        .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "character").limit(OTHER).toPandas()
-    symbols = np.full(0x110000, OTHER, np.uint8)
-    symbols[frequent["character"]] = np.arange(len(frequent))
-
-    sums = usable.mapInPandas(_gram_counts(spark.sparkContext.broadcast(symbols)),
-                              "gram int, target long, background long") \
-        .groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toPandas()
-    counts = np.zeros((2, SYMBOLS ** ORDER))
-    counts[0, sums["gram"]], counts[1, sums["gram"]] = sums["target"], sums["background"]
-    counts[1] *= counts[0].sum() / max(counts[1].sum(), 1)
-    return LossModels(symbols, _losses(counts[0]), _losses(counts[1]))
+    counts = stage(spark, usable.mapInArrow(_count, "gram long, word long, target long, background long")
+                   .groupBy("gram", "word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")),
+                   "word-counts")
+    words = stage(spark, counts.where("word is null").select(
+        F.col("gram").alias("_word"), F.col("target").alias("_target"), F.col("background").alias("_background")), "words")
+    size, total, all_words = words.agg(F.count("*") + 1, F.coalesce(F.sum("_target"), F.lit(0)),
+                                       F.coalesce(F.sum("_background"), F.lit(1))).first()
+    scale = {"target": 1.0, "background": total / all_words}
+
+    def term(value: Column, name: str) -> Column:
+        return F.round(value / UNIT).cast("int").alias(name)
+
+    def of_word(name: str) -> Column:
+        count = F.col(f"_{name}") * scale[name]
+        return term(F.log1p(count / PRIOR) - F.log1p(count * size / PRIOR), name)
+
+    def of_pair(name: str) -> Column:
+        chance = (F.col(f"_{name}") * scale[name] + PRIOR / size) / (total + PRIOR)
+        return term(-F.log1p(F.col(name) * scale[name] / (PRIOR * chance)), name)
+
+    pairs = counts.where("word is not null").join(broadcast_if_small(words), F.col("word") == F.col("_word"))
+    terms = stage(spark, words.select(F.col("_word").alias("gram"), *map(of_word, scale))
+                  .union(pairs.select("gram", *map(of_pair, scale))), "loss-terms")
+    release(counts)
+    release(words)
+    return LossModels(terms, float(np.log(size * (total + PRIOR) / PRIOR)))
+
+
+def _document_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct grams; the first row of each also has what else is kept of the document."""
+    for batch in _slices(batches):
+        words, pairs, starts = _grams(batch["text"])
+        ends = np.append(starts[1:], len(words))
+        found = [np.unique(np.concatenate([words[a:b], pairs[a:b]]), return_counts=True) for a, b in zip(starts, ends)]
+        sizes = np.array([len(grams) for grams, _ in found])
+        document = np.repeat(np.arange(len(found)), sizes)
+        later = np.ones(len(document), bool)
+        later[np.cumsum(sizes) - sizes] = False
+        once = pa.array(document, mask=later)
+        yield pa.RecordBatch.from_arrays(
+            [batch["row"].take(pa.array(document)), pa.array(np.concatenate([g for g, _ in found])),
+             pa.array(np.concatenate([n for _, n in found])), batch["doc_id"].take(once), batch["n_chars"].take(once),
+             pa.array(ends - starts).take(once)],
+            ["row", "gram", "n", "doc_id", "n_chars", "n_words"])
 
 
 def cross_entropy_difference(docs: DataFrame, models: LossModels) -> DataFrame:
@@ -110,17 +143,14 @@ def cross_entropy_difference(docs: DataFrame, models: LossModels) -> DataFrame:
     any target text both models are uniform and every score is 0.  Other
     columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(models))
-
-    @F.pandas_udf("n_chars long, target_loss double, background_loss double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        symbols, target, background = shared.value
-        rows = []
-        for text in texts:
-            codes = _grams(text, symbols) if text else ()
-            rows.append((len(codes), target[codes].mean(dtype=float), background[codes].mean(dtype=float))
-                        if len(codes) else (0, None, None))
-        return pd.DataFrame(rows, columns=["n_chars", "target_loss", "background_loss"])
-
-    return docs.select("doc_id", losses("text").alias("s")).select("doc_id", "s.*") \
-        .withColumn("score", F.col("target_loss") - F.col("background_loss"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
+                       F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    grams = rows.mapInArrow(_document_grams, f"row long, gram long, n long, doc_id {kind}, n_chars long, n_words long")
+    terms = models.terms.withColumnRenamed("gram", "_gram")
+    sums = grams.join(terms, F.col("gram") == F.col("_gram"), "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_chars").alias("n_chars"), F.max("n_words").alias("n_words"),
+        *[F.coalesce(F.sum(F.col("n") * F.col(name)), F.lit(0)).alias(name) for name in ("target", "background")])
+    losses = [F.try_divide(F.col("n_words") * models.unseen + F.col(name) * UNIT, F.col("n_chars")).alias(f"{name}_loss")
+              for name in ("target", "background")]
+    return sums.select("doc_id", "n_chars", *losses).withColumn("score", F.col("target_loss") - F.col("background_loss"))
