@@ -4,7 +4,9 @@ A text becomes a normalised TF-IDF vector of its character 1- to 3-grams, in
 ``FEATURES`` hashed dimensions.  Each language has several centroids, found by
 clustering, so that differing kinds of text in one language don't blur into
 one average.  A text gets the language of the centroid with the highest
-cosine, and is rejected if even that centroid is too far away.
+cosine, and is rejected if even that centroid is too far away: if the cosine
+is under ``LEAST_SHARE`` of what is usual for labelled texts of that language
+with about as many different n-grams.
 
 Document frequencies come from all labelled texts; the centroids are clustered
 on at most ``FIT_DOCS`` labelled texts a language.
@@ -20,19 +22,23 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from valuescope.plans.staging import stage
+
 FEATURES = 1 << 14
 FIT_DOCS = 500
 CENTROIDS = 3
-FURTHEST = 0.97
+LEAST_SHARE = 0.5
+SIZES = FEATURES.bit_length() + 1
 UNKNOWN = "und"
 
 
 class LanguageModel(NamedTuple):
-    """Inverse document frequencies, and unit centroids with the language of each."""
+    """Inverse document frequencies, and unit centroids with the language and the usual cosines by text size of each."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    usual: np.ndarray
 
 
 def _grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +87,33 @@ def _cluster(vectors: np.ndarray, k: int) -> np.ndarray:
     return centroids
 
 
+def _usual_cosines(sample: DataFrame, idf: np.ndarray, halves: dict[tuple[str, int], np.ndarray]) -> dict[str, np.ndarray]:
+    """The median cosine of each language's texts, and of their beginnings, by the bits of their number of n-grams.
+
+    ``halves`` has centroids learned without the texts of each half, so that no text is compared with itself.
+    Sizes that no text has get the value of the next smaller one, and 0 below the smallest.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast((idf, halves))
+
+    def cosines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        idf, halves = shared.value
+        for batch in batches:
+            rows = []
+            for lang, half, text in zip(batch["lang"], batch["half"], batch["text"]):
+                for length in [1 << i for i in range(4, len(text).bit_length())] + [len(text)]:
+                    at, weights = _vector(text[:length], idf)
+                    if len(at) and (lang, half) in halves:
+                        rows.append((lang, len(at).bit_length(), float((halves[lang, half][:, at] @ weights).max())))
+            yield pd.DataFrame(rows, columns=["lang", "size", "cosine"])
+
+    found = sample.mapInPandas(cosines, "lang string, size int, cosine double").groupBy("lang", "size") \
+        .agg(F.median("cosine").alias("cosine")).orderBy("lang", "size").toPandas()
+    usual = {}
+    for lang, size, cosine in zip(found["lang"], found["size"], found["cosine"]):
+        usual.setdefault(lang, np.zeros(SIZES))[size:] = cosine
+    return usual
+
+
 def fit(labelled: DataFrame, fit_docs: int = FIT_DOCS, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from the text and lang of ``labelled``; rows without a lang or a letter teach nothing."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -101,46 +134,56 @@ def fit(labelled: DataFrame, fit_docs: int = FIT_DOCS, centroids: int = CENTROID
     by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(by_chance)) \
         .where(F.col("n") <= fit_docs).select("doc_id").distinct()
-    sample = usable.join(F.broadcast(chosen), "doc_id", "left_semi") \
-        .select("lang", features("text").alias("at"), weights("text").alias("weight")).orderBy("lang", "at").toPandas()
-    found, languages = [np.empty((0, FEATURES), np.float32)], []
+    chosen = stage(labelled.sparkSession, chosen, "labelled-sample")
+    texts = usable.join(F.broadcast(chosen), "doc_id", "left_semi") \
+        .select("lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
+    sample = texts.select("lang", "half", features("text").alias("at"), weights("text").alias("weight")) \
+        .orderBy("lang", "at").toPandas()
+    found, languages, halves = [np.empty((0, FEATURES), np.float32)], [], {}
     for lang, rows in sample[sample["at"].map(len) > 0].groupby("lang"):
         vectors = np.zeros((len(rows), FEATURES), np.float32)
         for row, at, weight in zip(vectors, rows["at"], rows["weight"]):
             row[at] = weight
         found.append(_cluster(vectors, centroids))
         languages += [lang] * len(found[-1])
-    return LanguageModel(idf, np.concatenate(found), languages)
+        for half in (0, 1):
+            others = vectors[(rows["half"] != half).to_numpy()]
+            if len(others):
+                halves[lang, half] = _cluster(others, centroids)
+    usual = _usual_cosines(texts, idf, halves)
+    return LanguageModel(idf, np.concatenate(found), languages,
+                         np.array([usual.get(lang, np.zeros(SIZES)) for lang in languages]).reshape(-1, SIZES))
 
 
-def identify(docs: DataFrame, model: LanguageModel, furthest: float = FURTHEST) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_SHARE) -> DataFrame:
     """``docs`` with lang_pred, score (cosine to the nearest centroid, 0 to 1) and rejected.
 
     A text that is null or has no letter gets ``und``, score 0 and is rejected,
     as is every text when the model has learned no language.  A text whose
-    cosine distance to the nearest centroid is over ``furthest`` is rejected
-    too, but keeps the nearest language as its guess.  Ties go to the language
+    cosine to the nearest centroid is under ``least_share`` of the usual one for
+    its size is rejected too, but keeps the nearest language as its guess.  Ties go to the language
     that sorts first.  Columns of these three names are replaced; all other
     columns stay and have no influence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, near boolean")
     def nearest(texts: pd.Series) -> pd.DataFrame:
-        (idf, centroids, languages), rows = shared.value, []
+        (idf, centroids, languages, usual), rows = shared.value, []
         for text in texts:
             at, weights = _vector(text, idf)
             if not len(at) or not languages:
-                rows.append((UNKNOWN, 0.0))
+                rows.append((UNKNOWN, 0.0, False))
                 continue
             cosines = centroids[:, at] @ weights
             best = int(cosines.argmax())
-            rows.append((languages[best], float(min(1.0, max(0.0, cosines[best])))))
-        return pd.DataFrame(rows, columns=["lang", "score"])
+            near = bool(cosines[best] >= least_share * usual[best, len(at).bit_length()])
+            rows.append((languages[best], float(min(1.0, max(0.0, cosines[best]))), near))
+        return pd.DataFrame(rows, columns=["lang", "score", "near"])
 
     guess = docs.withColumn("_guess", nearest("text"))
     return guess.withColumns({"lang_pred": F.col("_guess.lang"), "score": F.col("_guess.score")}) \
-        .withColumn("rejected", (F.col("lang_pred") == UNKNOWN) | (F.col("score") < 1 - furthest)).drop("_guess")
+        .withColumn("rejected", ~F.col("_guess.near")).drop("_guess")
 
 
 def held_out() -> Column:
