@@ -1,10 +1,10 @@
 """Mix sources to target weights: how many copies of each document to train on.
 
 Entropy balancing.  Among all document rates whose token total meets each
-source's target, take those closest in relative entropy to "every document
-once", with no rate above ``MOST``.  The solution tilts rates exponentially in
-the document's size, ``rate = min(MOST, exp(tilt * size / mean size))``, with
-one tilt per source.  The tilts are the solution of the convex dual problem,
+source's target, take those closest in relative entropy to "every word once",
+with no rate above ``MOST``.  Each document weighs as many words as it has, so
+the solution, ``rate = min(MOST, exp(tilt))`` with one tilt per source, takes
+long and short documents of a source at the same rate.  The tilts are the solution of the convex dual problem,
 found by Newton steps whose sums Spark takes over all documents.  Rates are
 then rounded to whole copies.
 """
@@ -63,14 +63,12 @@ def _tilts(histogram: DataFrame, targets: DataFrame, most: float) -> DataFrame:
     """Solve the dual for every source at once, from counts of documents by source and size."""
     spark = histogram.sparkSession
     # All documents are at the highest rate from this tilt on; Newton steps that leave the bracket halve it.
-    ceiling = math.log(most) * F.col("mean") / F.col("smallest") * (1 + 1e-9)
-    words = F.sum(F.col("size") * F.col("docs"))
-    shapes = histogram.groupBy("source").agg(
-        words.alias("words"), (words / F.sum("docs")).alias("mean"), F.min("size").alias("smallest"))
+    ceiling = F.lit(math.log(most) * (1 + 1e-9))
+    shapes = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("words"))
     # A source that takes all it can is solved from the start; Newton steps would only creep up to the ceiling.
     start = F.when(F.col("target") >= F.col("words") * float(most) * (1 - TOLERANCE), ceiling).otherwise(0.0)
     state = _join_source(shapes, targets).select(
-        "source", "mean", "target", start.alias("tilt"), F.lit(-700.0).alias("low"), ceiling.alias("high"))
+        "source", "target", start.alias("tilt"), F.lit(-700.0).alias("low"), ceiling.alias("high"))
     state = stage(spark, state, "tilts")
 
     def exact_sum(terms: Column) -> Column:
@@ -78,18 +76,17 @@ def _tilts(histogram: DataFrame, targets: DataFrame, most: float) -> DataFrame:
         return F.sum(terms.cast("decimal(28,6)")).cast("double")
 
     for _ in range(MAX_STEPS):
-        x = F.col("size") / F.col("mean")
-        free = F.exp(F.col("tilt") * x)
-        sums = _join_source(histogram, state).groupBy("source", "mean", "target", "tilt", "low", "high").agg(
+        free = F.exp("tilt")
+        sums = _join_source(histogram, state).groupBy("source", "target", "tilt", "low", "high").agg(
             exact_sum(F.col("docs") * F.col("size") * F.least(free, F.lit(float(most)))).alias("total"),
-            exact_sum(F.when(free < most, F.col("docs") * F.col("size") * free * x).otherwise(0.0)).alias("slope"))
+            exact_sum(F.when(free < most, F.col("docs") * F.col("size") * free).otherwise(0.0)).alias("slope"))
         error = F.col("total") - F.col("target")
         low, high = F.when(error < 0, F.col("tilt")).otherwise(F.col("low")), \
             F.when(error > 0, F.col("tilt")).otherwise(F.col("high"))
         newton = F.col("tilt") - F.try_divide(error, F.col("slope"))
         step = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
         done = F.abs(error) <= TOLERANCE * F.col("target")
-        state = stage(spark, sums.select("source", "mean", "target", F.when(done, F.col("tilt")).otherwise(step)
+        state = stage(spark, sums.select("source", "target", F.when(done, F.col("tilt")).otherwise(step)
                                          .alias("tilt"), low.alias("low"), high.alias("high"), done.alias("done")),
                       "tilts")
         if state.where(~F.col("done")).isEmpty():
@@ -132,10 +129,10 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     targets = stage(spark, source_targets(sizes, weights, share, most), "targets")
     histogram = stage(spark, rows.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("docs")),
                       "size-counts")
-    tilts = _tilts(histogram, targets, most).select("source", "mean", "tilt")
+    tilts = _tilts(histogram, targets, most).select("source", "tilt")
 
     rate = F.when(F.col("size") == 0, 1.0).otherwise(
-        F.least(F.lit(float(most)), F.exp(F.col("tilt") * F.col("size") / F.col("mean"))))
+        F.least(F.lit(float(most)), F.exp("tilt")))
     plan = targets.join(tilts.withColumnRenamed("source", "_tilted"), F.col("source").eqNullSafe(F.col("_tilted")),
                         "left").drop("_tilted")
     rated = _join_source(rows, stage(spark, plan, "mix-plan")).withColumn("rate", rate)
