@@ -16,7 +16,9 @@ from valuescope.llm.license_texts import NOTICES, TEXTS
 from valuescope.llm.sizing import broadcast_if_small
 from valuescope.plans.staging import stage
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(?:copyright\b|\(c\)|©|all rights reserved).*$"
+# Lines that name a holder or a year; licence wording may also have a line that starts with "copyright" or "(c)".
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:[0-9]{4}|\(c\)|©|by\b|yyyy\b|year\b)"
+                  r"|\(c\)[^\p{L}\p{N}\n]*(?:[0-9]{4}|copyright\b)|©|all rights reserved[^\p{L}\n]*$).*$")
 # Spellings that mean the same in a licence, each pattern with what it becomes.
 SPELLINGS = (
     (r"\blicence", "license"),
@@ -40,7 +42,12 @@ def canonical(text: Column) -> Column:
 
 
 def _whole(lines: Column) -> Column:
-    return F.trim(F.regexp_replace(lines, r"\s+", " "))
+    """The lines as one; spellings of two words may have stood on two lines."""
+    text = F.trim(F.regexp_replace(lines, r"\s+", " "))
+    for spelling, one in SPELLINGS:
+        if " " in spelling:
+            text = F.regexp_replace(text, spelling, one)
+    return text
 
 
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = TEXTS + NOTICES) -> DataFrame:
