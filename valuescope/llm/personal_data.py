@@ -2,7 +2,7 @@
 
 Fixed rules find the well-formed cases.  Those are the seeds of a bootstrapped
 contextual extraction: the words before a seed are a lexical pattern, every
-other token that looks like an identifier and follows the same words is an
+other token or grouped number that looks like an identifier and follows the same words is an
 instance of that pattern, and patterns and instances are scored in turn.
 Patterns that almost always precede one kind of seed mark the unseen
 identifiers after them as that kind.  Everything runs as Spark SQL expressions.
@@ -24,7 +24,9 @@ EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+# A number may be written in groups with single blanks between; other identifiers have no blank.
+GROUP = r"[(+]*+[0-9][0-9().+/-]*+(?=[,;:!?]*+(?!\S))"
+IDENTIFIER = rf"(?<!\S)(?:{GROUP}(?:\x20{GROUP})++|[^\s0-9@]*+[0-9@]\S*+)"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 ROUNDS = 3
