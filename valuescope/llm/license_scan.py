@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from valuescope.llm.license_texts import NOTICES, TEXTS
+from valuescope.llm.license_texts import NOTICES, TEXTS, long_texts
 from valuescope.llm.sizing import broadcast_if_small
 from valuescope.plans.staging import stage
 
@@ -50,9 +50,9 @@ def _whole(lines: Column) -> Column:
     return text
 
 
-def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] = TEXTS + NOTICES) -> DataFrame:
-    """digest and license_id of the known texts."""
-    known = spark.createDataFrame(texts, "license_id string, text string")
+def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """digest and license_id of the known texts, by default all of this package."""
+    known = spark.createDataFrame(texts or TEXTS + NOTICES + long_texts(), "license_id string, text string")
     return known.select(F.sha2(_whole(canonical(F.col("text"))), 256).alias("digest"), "license_id") \
         .groupBy("digest").agg(F.min("license_id").alias("license_id"))
 

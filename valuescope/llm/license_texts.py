@@ -1,5 +1,7 @@
 """Public licence texts and the one-line notices that stand for a licence, by SPDX identifier."""
 
+from pathlib import Path
+
 DISCLAIMER_MIT = """
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
 LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN
@@ -58,19 +60,29 @@ ISC_GRANT = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted"""
 
-TEXTS = [
-    ("MIT", MIT_GRANT + DISCLAIMER_MIT),
-    ("MIT", "MIT License\n" + MIT_GRANT + DISCLAIMER_MIT),
-    ("ISC", ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies."
-     + DISCLAIMER_ISC),
-    ("ISC", "ISC License\n" + ISC_GRANT
-     + ", provided that the above copyright notice and this permission notice appear in all copies." + DISCLAIMER_ISC),
-    ("0BSD", ISC_GRANT + "." + DISCLAIMER_ISC),
-    ("BSD-2-Clause", BSD_CONDITIONS + DISCLAIMER_BSD),
-    ("BSD-2-Clause", "BSD 2-Clause License\n" + BSD_CONDITIONS + DISCLAIMER_BSD),
-    ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + DISCLAIMER_BSD),
-    ("BSD-3-Clause", "BSD 3-Clause License\n" + BSD_CONDITIONS + BSD_ENDORSEMENT + DISCLAIMER_BSD),
+ISC_CONDITION = ", provided that the above copyright notice and this permission notice appear in all copies."
+
+# Each short licence with the headings it usually has, besides none.
+SHORT = [
+    ("MIT", MIT_GRANT + DISCLAIMER_MIT, ("MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)")),
+    ("ISC", ISC_GRANT + ISC_CONDITION + DISCLAIMER_ISC, ("ISC License", "The ISC License", "ISC License (ISC)")),
+    ("0BSD", ISC_GRANT + "." + DISCLAIMER_ISC, ("BSD Zero Clause License", "Zero-Clause BSD")),
+    ("BSD-2-Clause", BSD_CONDITIONS + DISCLAIMER_BSD,
+     ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License')),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + DISCLAIMER_BSD,
+     ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License')),
 ]
+TEXTS = [(name, f"{heading}\n{text}") for name, text, headings in SHORT for heading in ("", *headings)]
+
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """The licences in the folder ``licenses``, also without the advice that follows the terms of some."""
+    texts = [(path.stem, path.read_text("utf-8")) for path in sorted(Path(__file__).with_name("licenses").glob("*.txt"))]
+    terms = [(name, text[:text.index(END_OF_TERMS)]) for name, text in texts if END_OF_TERMS in text]
+    return texts + terms + [(name, text + END_OF_TERMS) for name, text in terms]
+
 
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
