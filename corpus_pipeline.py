@@ -32,7 +32,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or drop documents until every source has its share of the words."""
-    return mixing.repeat_documents(docs, mixing.mix_sources(docs))
+    return mixing.repeat_documents(docs)
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

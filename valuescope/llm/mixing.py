@@ -107,11 +107,12 @@ def _fit_copies(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE, most: int = MOST,
-                seed: int = 42) -> DataFrame:
+                seed: int = 42, row_id: str | None = None) -> DataFrame:
     """How many times to take each document so that every source meets its token target.
 
     Returns doc_id, size (words of the text), source, source_size, target,
-    rate, copies (0 to ``most``) and taken (copies times size).
+    rate, copies (0 to ``most``) and taken (copies times size), and ``row_id`` if
+    given: a column with a different whole number in every row.
 
     Each rate is rounded up or down by a hash of the document id.  Per source,
     ``FITTED_DOCS`` documents are rounded last, one after the other, so that
@@ -124,7 +125,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = stage(spark, docs.select("doc_id", "source", size.alias("size"),
                                     F.xxhash64(F.lit(seed), "doc_id").alias("_order"),
-                                    F.monotonically_increasing_id().alias("_row")), "sizes")
+                                    (F.col(row_id) if row_id else F.monotonically_increasing_id()).alias("_row")), "sizes")
     sizes = stage(spark, rows.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = stage(spark, source_targets(sizes, weights, share, most), "targets")
     histogram = stage(spark, rows.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("docs")),
@@ -155,11 +156,12 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     copies = F.coalesce(F.col("_copies"), F.col("copies"))
     return rated.join(broadcast_if_small(changed), F.col("_row") == F.col("_fitted"), "left").select(
         "doc_id", "size", "source", "source_size", "target", "rate", copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"))
+        (copies * F.col("size")).alias("taken"), *([F.col("_row").alias(row_id)] if row_id else []))
 
 
-def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The documents themselves, each as often as ``mix`` says; those with no copies go."""
-    copies = mix.where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
+def repeat_documents(docs: DataFrame) -> DataFrame:
+    """The documents themselves, each row as often as ``mix_sources`` says; those with no copies go."""
+    rows = stage(docs.sparkSession, docs.withColumn("_id", F.monotonically_increasing_id()), "numbered-documents")
+    copies = mix_sources(rows, row_id="_id").where("copies > 0").select("_id", "copies")
+    return rows.join(copies, "_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
         .select(*docs.columns)

@@ -188,6 +188,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The documents without those that a group's first document stands for."""
-    copies = near_duplicates(docs, shingle_words, radius).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    """One row of each near-duplicate group: that with the smallest document id, null last, and of its rows the first."""
+    rows = stage(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicates(rows.select(own.alias("doc_id"), "text"), shingle_words, radius)
+    copies = groups.where("doc_id <> component_id").select("doc_id._row")
+    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
