@@ -54,3 +54,16 @@ def test_document_folder_scan_sees_the_landed_documents(spark, sf001):
         "symbol", "parsed", "fiscal_year_end", "n_quarterly", "n_yearly", "n_history")
     assert scanned.count() == landed.count()
     assert sorted(map(tuple, scanned.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_items_that_differ_only_in_case_get_columns_of_their_own(spark):
+    record = F.create_map(*map(F.lit, ["EBIT", "1", "ebit", "2", "assets", "3", "price", "4"]))
+    rows = spark.createDataFrame([("A", 5.0)], "symbol string, Price double").select(
+        "*", *[record.alias(r) for r in export.RECORD_BY_STATEMENT.values()])
+    names = {"Balance_Sheet": ["EBIT", "assets", "ebit", "price"], "Income_Statement": ["Ebit"]}
+    out = export.expand_item_columns(rows, names)
+    assert out.columns == ["symbol", "Price", "EBIT_Balance_Sheet", "assets", "ebit_Balance_Sheet_2", "price_Balance_Sheet",
+                           "Ebit_Income_Statement"]
+    path = os.path.join(tempfile.mkdtemp(prefix="vs-test-"), "items")
+    out.write.parquet(path)
+    assert tuple(spark.read.parquet(path).first()) == ("A", 5.0, 1.0, 3.0, 2.0, 4.0, None)

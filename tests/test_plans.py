@@ -5,6 +5,7 @@ import re
 import pytest
 
 from valuescope import jobs
+from valuescope.plans import wide
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "BatchEvalPython", "ArrowEvalPython",
           "FlatMapGroupsInPandas", "MapInPandas")
@@ -41,3 +42,18 @@ def test_screen_scan_prunes_partitions_and_pushes_filters(spark, sf001):
     schema = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     store_schema = [s for s in schema if "marketCapitalization" in s][0]
     assert "ROE" not in store_schema and "dividends" not in store_schema
+
+
+@pytest.mark.parametrize("name", ["join_price_asof", "fundamentals_wide"])
+def test_price_rows_far_from_any_period_go_before_the_merge(spark, sf001, name):
+    t = jobs.Tables(spark, sf001)
+    df = jobs.join_price_asof(spark, sf001) if name == "join_price_asof" else wide.fundamentals_wide(t.rows, t.eod_prices)
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    merge = next(i for i, line in enumerate(plan) if "RepartitionByExpression [symbol" in line)
+    depth = re.search(r"\w", plan[merge]).start()
+    below = []
+    for line in plan[merge + 1:]:
+        if re.search(r"\w", line).start() <= depth:
+            break
+        below.append(line)
+    assert any("Join LeftSemi" in line for line in below)

@@ -56,6 +56,11 @@ def test_symbol_tables_stack_differing_columns(spark):
     got = {r["symbol"]: (r["EPS"], r["PE"], r["date"]) for r in back.collect()}
     assert got == {"A": (1.0, None, dt.date(2020, 1, 1)), "B": (None, 2.0, None)}
     assert symbol_tables.read_symbol_tables(spark, path, schema, ["A"]).count() == 1
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("dynamicpruning") >= 2  # each column list's scan opens only its own symbols' files
+    symbol_tables.write_symbol_tables(spark.createDataFrame([("A", 3.0)], "symbol string, PE double"), path)
+    got = {r["symbol"]: (r["EPS"], r["PE"]) for r in symbol_tables.read_symbol_tables(spark, path, schema).collect()}
+    assert got == {"A": (None, 3.0), "B": (None, 2.0)}
 
 
 def test_jdbc_append_rounds_half_up_and_appends_again(spark):

@@ -108,3 +108,21 @@ def test_pivot_keeps_items_missing_from_some_quarters(spark):
     got = {r["item"]: r for r in fiscal.pivot_fiscal_periods(rows, as_of=dt.date(2020, 12, 31)).collect()}
     assert (got["only_q4"]["Q1"], got["only_q4"]["Q4"]) == (None, 9.0)
     assert (got["a"]["Q1"], got["a"]["Q4"]) == (1.0, 4.0)
+
+
+def test_periods_without_a_date_match_earnings_without_one(spark):
+    q = {"2020-03-31": record(None, netIncome="5"), "2020-06-30": record("2020-06-30", netIncome="5")}
+    doc = document(bs_q=q, cf_q=q, is_q=q, history={"a": {"epsActual": 1.5}, "b": {"date": "2020-06-30", "epsActual": 2}})
+    got = statements.join_earnings(rows_of(spark, [(1, "A.json", T0, doc)])).collect()
+    assert sorted((str(r["date"]), r["EPS"]) for r in got) == [("2020-06-30", 2.0), ("None", 1.5)]
+
+
+def test_only_one_complete_json_object_counts_as_a_document(spark):
+    # Made-up response bodies, with the reason each gives.
+    bodies = {"{}": "empty_section", ' \n{"a": 1}\t': "empty_section", '{"a": 1}]': "bad_json", '{"a": 1}] junk': "bad_json",
+              '{"a": 1}} junk': "bad_json", '{"a": 1}, "y": {"b": 2}': "bad_json", '{"a": 1}, {"b": 2}': "bad_json",
+              '{"a": 1': "bad_json", "[1]": "bad_json", "\n": "empty_document", "\t \r\n": "empty_document", "": "empty_document"}
+    docs = [(i, f"D{i}.json", T0, body) for i, body in enumerate(bodies)]
+    rows = document_rows(docs_frame(spark, docs))
+    got = dict(quarantine.quarantine_bad_symbols(rows, prices_frame(spark, []), listings_frame(spark, [])).collect())
+    assert got == {f"D{i}": reason for i, reason in enumerate(bodies.values())}

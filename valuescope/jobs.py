@@ -189,7 +189,8 @@ def join_price_exact(spark, base_dir):
 
 def join_price_asof(spark, base_dir, lookback_days: int = px.DEFAULT_LOOKBACK_DAYS):
     t = Tables(spark, base_dir)
-    return px.join_price_asof(_periods(t), px.merge_price_history(t.eod_prices), lookback_days)
+    near = px.prices_near_periods(t.eod_prices, wide.record_dates(t.rows), lookback_days)
+    return px.join_price_asof(_periods(t), px.merge_price_history(near), lookback_days)
 
 
 # Wide table, line items, quarantine -------------------------------------------

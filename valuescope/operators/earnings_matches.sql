@@ -46,7 +46,7 @@ m AS (
 ),
 em AS (
   SELECT m.*, e.rec AS erec FROM m JOIN erecords e
-    ON e.symbol = m.symbol AND e.period_type = m.period_type AND json_extract_string(e.rec, '$.date') = m.dt
+    ON e.symbol = m.symbol AND e.period_type = m.period_type AND json_extract_string(e.rec, '$.date') IS NOT DISTINCT FROM m.dt
 )
 SELECT symbol, period_type, CASE WHEN regexp_matches(dt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(dt, '%Y-%m-%d')::DATE END AS date,
        CASE WHEN isfinite(TRY_CAST(json_extract_string(erec, '$.epsActual') AS DOUBLE)) THEN TRY_CAST(json_extract_string(erec, '$.epsActual') AS DOUBLE) END AS EPS,

@@ -47,7 +47,7 @@ m AS (
 ),
 em AS (
   SELECT m.*, e.rec AS erec FROM m JOIN erecords e
-    ON e.symbol = m.symbol AND e.period_type = m.period_type AND json_extract_string(e.rec, '$.date') = m.dt
+    ON e.symbol = m.symbol AND e.period_type = m.period_type AND json_extract_string(e.rec, '$.date') IS NOT DISTINCT FROM m.dt
 ),
 fy AS (
   SELECT symbol, list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July', 'August', 'September', 'October', 'November', 'December'], json_extract_string(body, '$.General.FiscalYearEnd')) AS f

@@ -95,6 +95,26 @@ def join_price_exact(periods: DataFrame, daily: DataFrame) -> DataFrame:
     return periods.join(d, ["symbol", "date"], "left")
 
 
+def _candidate_days(periods: DataFrame, lookback_days: int) -> DataFrame:
+    """symbol, period_date and date: each day whose price may stand for a period."""
+    dates = periods.select("symbol", "date").where(F.col("date").isNotNull()).distinct()
+    back = F.explode(F.sequence(F.lit(0), F.lit(lookback_days)))
+    return dates.select("symbol", F.col("date").alias("period_date"), back.alias("back")) \
+        .select("symbol", "period_date", F.date_sub("period_date", F.col("back")).alias("date"))
+
+
+def prices_near_periods(prices: DataFrame, periods: DataFrame,
+                        lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The raw price rows of days that an as-of lookup of ``periods`` may use.
+
+    A company closes four quarters a year, so most days drop out before the
+    price rows are merged.  Valid trade dates have one spelling, so the texts
+    are compared and no date is parsed for a row that goes.
+    """
+    days = _candidate_days(periods, lookback_days).select("symbol", F.col("date").cast("string").alias("trade_date"))
+    return prices.join(days, ["symbol", "trade_date"], "left_semi")
+
+
 def join_price_asof(periods: DataFrame, daily: DataFrame,
                     lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Attach the price of the latest trading day in [date - lookback, date].
@@ -107,12 +127,7 @@ def join_price_asof(periods: DataFrame, daily: DataFrame,
     days instead of landing in one window partition.
     """
     keys = [c for c in periods.columns]
-    dates = periods.select("symbol", "date").where(F.col("date").isNotNull()).distinct()
-    candidates = dates.select(
-        "symbol", F.col("date").alias("period_date"),
-        F.explode(F.sequence(F.lit(0), F.lit(lookback_days))).alias("back"))
-    candidates = candidates.withColumn("date", F.date_sub("period_date", F.col("back")))
-    hits = (candidates.join(daily.select("symbol", "date", "adjusted_close"), ["symbol", "date"])
+    hits = (_candidate_days(periods, lookback_days).join(daily.select("symbol", "date", "adjusted_close"), ["symbol", "date"])
             .groupBy("symbol", "period_date")
             .agg(F.max("date").alias("price_date"),
                  F.max_by("adjusted_close", "date").alias("Price"))

@@ -146,7 +146,7 @@ def flatten_earnings(rows: DataFrame) -> DataFrame:
 
 
 def join_earnings_records(rows: DataFrame, keep_records: bool = False) -> DataFrame:
-    """Matched statement periods joined to earnings records on the raw date text.
+    """Matched statement periods joined to earnings records on the raw date text, null matching null.
 
     Keeps every statement column (raw texts parsed) plus the earnings values.
     Periods without a record drop out; several records multiply rows.
@@ -156,7 +156,7 @@ def join_earnings_records(rows: DataFrame, keep_records: bool = False) -> DataFr
         "symbol", "period_type", F.col("record")["date"].alias("eps_date_text"), "record").alias("e")
     joined = m.join(e, (F.col("m.symbol") == F.col("e.symbol"))
                     & (F.col("m.period_type") == F.col("e.period_type"))
-                    & (F.col("m.date_text") == F.col("e.eps_date_text")), "inner")
+                    & F.col("m.date_text").eqNullSafe(F.col("e.eps_date_text")), "inner")
     return joined.select(
         F.col("m.symbol").alias("symbol"), F.col("m.period_type").alias("period_type"),
         F.col("m.fiscal_year_end").alias("fiscal_year_end"),

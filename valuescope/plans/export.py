@@ -3,11 +3,16 @@
 The set of item names is open, so it is found first: the distinct
 (statement, item) names are aggregated on the cluster and only that short
 list reaches the driver, where it fixes the output columns.  A name reported
-by more than one statement gets the statement name as a suffix.
+by more than one statement gets the statement name as a suffix.  Column names
+are told apart without regard to case, as file formats and databases do, so of
+two items that differ only in case the second also gets a number.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,18 +36,17 @@ def item_names(doc_rows: DataFrame) -> dict[str, list[str]]:
 
 
 def expand_item_columns(wide_with_records: DataFrame, names: dict[str, list[str]]) -> DataFrame:
-    """Wide columns (ratios etc.) followed by one column per statement item."""
-    counts: dict[str, int] = {}
-    for items in names.values():
-        for item in items:
-            counts[item] = counts.get(item, 0) + 1
+    """Wide columns (ratios etc.) followed by one column per statement item, named apart even without case."""
+    counts = Counter(item.lower() for items in names.values() for item in items)
     base = [c for c in wide_with_records.columns if c not in RECORD_BY_STATEMENT.values()]
-    taken = set(base)
+    taken = {c.lower() for c in base}
     cols = [F.col(c) for c in base]
     for statement in STATEMENTS:
         rec = F.col(RECORD_BY_STATEMENT[statement])
         for item in names.get(statement, []):
-            name = item if counts[item] == 1 and item not in taken else f"{item}_{statement}"
-            taken.add(name)
+            name = item if counts[item.lower()] == 1 and item.lower() not in taken else f"{item}_{statement}"
+            if name.lower() in taken:
+                name = next(n for i in count(2) if (n := f"{name}_{i}").lower() not in taken)
+            taken.add(name.lower())
             cols.append(parse_amount(rec[item]).alias(name))
     return wide_with_records.select(*cols)

@@ -70,13 +70,16 @@ def parse_documents(latest: DataFrame) -> DataFrame:
 
     Adds ``doc`` (the parsed struct), ``blank`` (body empty or white space) and
     ``parsed``: whether the body is one complete JSON object, whatever the
-    shape of its sections.  Inside brackets such a body is an array of one.
+    shape of its sections.  Such a body can stand as the only element of an
+    array and as the only value of an object.  Each of the two alone would
+    accept a body that closes its own wrapper and goes on.
     """
     doc = F.from_json("body", DOCUMENT_SCHEMA,
                       {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    out = latest.withColumn("doc", doc).withColumn("blank", F.trim(F.col("body")) == "")
-    alone = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
-    parsed = F.col("body").rlike(r"^\s*\{") & alone
+    out = latest.withColumn("doc", doc).withColumn("blank", F.col("body").rlike(r"^\s*$"))
+    in_array = F.json_array_length(F.concat(F.lit("["), F.col("body"), F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"x":'), F.col("body"), F.lit("}"))) == F.array(F.lit("x"))
+    parsed = F.col("body").rlike(r"^\s*\{") & in_array & in_object
     return out.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
 
 
