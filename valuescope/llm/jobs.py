@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of Parquet tables: documents, benchmark, embeddings and labels."""
+"""Corpus jobs over a folder of Parquet tables: documents, pages, benchmark, embeddings and labels."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from valuescope.llm import (decontamination, language_id, license_scan, lm_scoring, mixing, near_duplicates as near,
-                            personal_data as personal, sharding, token_counts, topk_search)
+                            page_text, personal_data as personal, ranked_search, sharding, token_counts, topk_search)
 from valuescope.llm.sizing import broadcast_if_small
 from valuescope.plans.staging import stage
 
@@ -77,3 +77,13 @@ def training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data in every document."""
     return personal.personal_data(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its number of characters."""
+    return page_text.extract_text(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def documents_for_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents closest to every benchmark item by the terms they share."""
+    return ranked_search.rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -1,13 +1,29 @@
-"""Join a table by broadcast only after its size has been counted."""
+"""Keep what goes to one place at one time small: joins by broadcast, and batches of texts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 200_000
+SLICE_BYTES = 4_000_000
 
 
 def broadcast_if_small(staged: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if it has at most ``max_rows`` rows; else leave the join to shuffle."""
     return F.broadcast(staged) if staged.count() <= max_rows else staged
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text, or of one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
+            if end > start:
+                yield batch.slice(start, end - start)
