@@ -11,3 +11,11 @@ def test_grouped_numbers_are_marked_whole(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r.spans for r in personal_data.personal_data(docs).collect()}
     assert [found[len(seeds) + i] for i in range(3)] == [f"phone:18:{18 + len(number)}" for number in numbers]
+
+
+def test_time_is_in_proportion_to_the_matches(spark):
+    # Made-up addresses in one text; comparing or copying all of them at each would take hours.
+    n = 200_000
+    text = " ".join(f"u{i}@host.example" for i in range(n))
+    found = personal_data.personal_data(spark.createDataFrame([(1, text), (1, None)], "doc_id long, text string"))
+    assert sorted(r.n_email for r in found.collect()) == [0, n]

@@ -10,9 +10,9 @@ identifiers after them as that kind.  Everything runs as Spark SQL expressions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from valuescope.plans.staging import stage
@@ -33,24 +33,13 @@ ROUNDS = 3
 LEAST_SEEDS = 10
 LEAST_SCORE = 0.8
 UNKNOWN_WEIGHT = 0.2  # how much an instance of unknown kind speaks against a pattern
-CONTEXT = 40
+CONTEXT = 40  # characters in front of an identifier that its pattern is taken from
 
-SPAN = "struct<start:int,end:int,found:string>"
 
-
-def _matches(text: Column, pattern: str, needs: str) -> Column:
-    """Start, end (code points, end exclusive) and text of each match; ``needs`` is a cheap test for having any."""
-    pieces = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-
-    def step(done: Column, piece: Column) -> Column:
-        start = done["at"] + F.char_length(piece["0"])
-        end = start + F.coalesce(F.char_length(piece["1"]), F.lit(0))
-        span = F.struct(start.alias("start"), end.alias("end"), piece["1"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    none = F.array().cast(f"array<{SPAN}>")
-    placed = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
-    return F.when(text.rlike(needs), F.filter(placed, lambda s: s["found"].isNotNull())).otherwise(none)
+def _pieces(text: Column, pattern: str, needs: str) -> Column:
+    """The text before each match, and the match; ``needs`` is a cheap test for having any."""
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
+    return F.when(text.rlike(needs), pieces)
 
 
 def _digits(found: Column) -> Column:
@@ -68,32 +57,54 @@ def _luhn(found: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.char_length(digits)), F.lit(0), step) % 10 == 0
 
 
-def _length(found: Column) -> Column:
-    return F.char_length(_digits(found))
+def _spans(rows: DataFrame) -> DataFrame:
+    """Every match of the fixed rules and of ``IDENTIFIER`` in row, doc_id and text, a match a row.
 
+    Adds start and end (code points, end exclusive), found, kind (a position in
+    ``KINDS``, null for an identifier of unknown kind) and before: the last two
+    words, in lower case, of the ``CONTEXT`` characters in front.  Each document
+    also has one row without a span.
 
-def well_formed(text: Column) -> Column:
-    """All spans the fixed rules find, with the position of their kind in ``KINDS``."""
+    Positions add up the lengths of all that comes before, and the words in
+    front are taken from the pieces next to a match, so time is in proportion
+    to the text however many matches it has.
+    """
+    found, n_digits = F.col("found"), F.char_length(_digits(F.col("found")))
     rules = (
-        (EMAIL, "@", lambda s: F.lit(True)),
-        (IP, r"[0-9]\.[0-9]", lambda s: s["found"].rlike(rf"^{IP_PART}(?:\.{IP_PART}){{3}}$")),
-        (CARD, "[0-9]", lambda s: F.when(_length(s["found"]).between(12, 19), _luhn(s["found"])).otherwise(False)),
-        (PHONE, r"\+[0-9]", lambda s: _length(s["found"]).between(9, 15)),
+        (EMAIL, "@", F.lit(True)),
+        (IP, r"[0-9]\.[0-9]", found.rlike(rf"^{IP_PART}(?:\.{IP_PART}){{3}}$")),
+        (CARD, "[0-9]", F.when(n_digits.between(12, 19), _luhn(found)).otherwise(False)),
+        (PHONE, r"\+[0-9]", n_digits.between(9, 15)),
+        (IDENTIFIER, "[0-9@]", F.char_length("found") >= 5),
     )
-    found = [F.transform(F.filter(_matches(text, pattern, needs), keep), _as_kind(kind))
-             for kind, (pattern, needs, keep) in enumerate(rules)]
-    return F.concat(*found)
-
-
-def _as_kind(kind: int) -> Callable[[Column], Column]:
-    return lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind"),
-                              s["found"].alias("found"))
-
-
-def _before(text: Column, start: Column) -> Column:
-    """The last two words before a position, in lower case."""
-    near = F.substring(text, F.greatest(start - CONTEXT, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT)))
-    return F.array_remove(F.split(F.lower(F.regexp_extract(near, r"(?:\S+\s+)?\S+\s*$", 0)), r"\s+"), "")
+    matches = F.array(*[F.struct(F.lit(rule).alias("rule"), _pieces(F.col("text"), pattern, needs).alias("pieces"))
+                        for rule, (pattern, needs, _) in enumerate(rules)],
+                      F.struct(F.lit(-1).alias("rule"), F.array(
+                          F.struct(F.lit("").alias("gap"), F.lit("").alias("found"))).alias("pieces")))
+    each = rows.select("row", "doc_id", F.inline(matches)).select("row", "doc_id", "rule", F.posexplode("pieces").alias("at", "p"))
+    each = each.select("row", "doc_id", "rule", "at", F.char_length("p.gap").alias("gap"), F.right("p.gap", F.lit(CONTEXT)).alias("tail"),
+                       "p.found", (F.char_length("p.gap") + F.coalesce(F.char_length("p.found"), F.lit(0))).alias("size"))
+    order = Window.partitionBy("row", "rule").orderBy("at")
+    end = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    near = [F.lag(name, back).over(order) for back in (2, 1) for name in ("tail", "found")]
+    placed = each.withColumns({"end": end, "front": F.right(F.concat_ws("", *near, "tail"), F.lit(CONTEXT))}).where("found is not null")
+    kept = reduce(lambda test, rule: test.when(F.col("rule") == rule, rules[rule][2]), range(len(rules)), F.when(F.col("rule") == -1, True))
+    words = F.split(F.lower(F.regexp_extract("front", r"(?:\S+\s+)?\S+\s*$", 0)), r"\s+")
+    return placed.where(kept).select(
+        "row", "doc_id", F.when(F.col("rule") >= 0, F.col("end") - F.char_length("found")).alias("start"), "end", "found",
+        F.when(F.col("rule").between(0, len(KINDS) - 1), F.col("rule")).alias("kind"), F.array_remove(words, "").alias("before"))
+
+
+def _free(spans: DataFrame) -> DataFrame:
+    """The spans of a known kind, and those of unknown kind that overlap none of them."""
+    known = F.col("kind").isNotNull()
+    onwards = Window.partitionBy("row").orderBy("start", F.col("kind").asc_nulls_last())
+    backwards = Window.partitionBy("row").orderBy(F.desc("start"), F.col("kind").asc_nulls_last())
+    until = F.max(F.when(known, F.col("end"))).over(onwards.rowsBetween(Window.unboundedPreceding, 0))
+    following = F.min(F.when(known, F.col("start"))).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    overlaps = (F.col("_until") > F.col("start")) | (F.col("_following") < F.col("end"))
+    return spans.where("start is not null").withColumns({"_until": until, "_following": following}) \
+        .where(known | ~F.coalesce(overlaps, F.lit(False))).drop("_until", "_following")
 
 
 def _patterns(scored: DataFrame, least_seeds: int) -> DataFrame:
@@ -125,22 +136,13 @@ def personal_data(docs: DataFrame, least_seeds: int = LEAST_SEEDS) -> DataFrame:
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
-    loose = F.filter(_matches(text, IDENTIFIER, "[0-9@]"), lambda s: F.char_length(s["found"]) >= 5)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
                        F.when(text.rlike("[0-9@]"), text).otherwise("").alias("text"))
-    found = rows.select("row", "doc_id", "text", well_formed(F.col("text")).alias("base"), loose.alias("loose"))
-    context = [F.transform(name, lambda s: s.withField("before", _before(F.col("text"), s["start"]))).alias(name)
-               for name in ("base", "loose")]
-    found = stage(spark, found.select("row", "doc_id", *context), "personal-data")
-
-    free = F.filter("loose", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    free = F.transform(free, lambda s: F.struct(s["start"], s["end"], F.lit(None).cast("int").alias("kind"), s["found"],
-                                                s["before"]))
-    seen = found.select("row", F.explode(F.concat("base", free)).alias("s")).select("row", "s.*") \
-        .where(F.size("before") > 0)
+    found = stage(spark, _spans(rows), "personal-data")
     patterns = F.array_distinct(F.array(F.element_at("before", -1), F.array_join("before", " ")))
-    seen = stage(spark, seen.select("row", "start", "end", "kind", F.lower("found").alias("instance"),
-                                    F.explode(patterns).alias("pattern")), "identifiers")
+    seen = _free(found).where(F.size("before") > 0).select(
+        "row", "start", "end", "kind", F.lower("found").alias("instance"), F.explode(patterns).alias("pattern"))
+    seen = stage(spark, seen, "identifiers")
     graph = stage(spark, seen.groupBy("pattern", "instance").agg(F.max("kind").alias("seed")), "patterns")
     scored = graph.withColumns({"kind": F.col("seed"), "belief": F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0)})
     for _ in range(ROUNDS):
@@ -151,19 +153,21 @@ def personal_data(docs: DataFrame, least_seeds: int = LEAST_SEEDS) -> DataFrame:
             .select("pattern", "instance", F.coalesce("seed", "best.as_kind").alias("kind"),
                     F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best.score", F.lit(0.0))).alias("belief"))
     learned = seen.where("kind is null").join(reliable, "pattern").groupBy("row", "start", "end").agg(
-        F.max(F.struct("score", "as_kind")).alias("best")).groupBy(F.col("row").alias("_row")).agg(
-        F.collect_list(F.struct("start", F.col("best.as_kind").alias("kind"), "end")).alias("learned"))
+        F.max(F.struct("score", "as_kind")).alias("best")).select(
+        "row", "start", "end", F.col("best.as_kind").alias("kind"), F.lit(True).alias("is_learned"))
 
     def written(spans: Column) -> Column:
         names = F.array(*map(F.lit, KINDS))
         return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
             ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    base = F.transform("base", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
-    more = F.coalesce("learned", F.array().cast("array<struct<start:int,kind:int,end:int>>"))
-    kinds = F.transform("base", lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(KINDS)]
-    return found.join(learned, F.col("row") == F.col("_row"), "left").select(
-        "doc_id", *counts, F.sha2(written(base).cast("binary"), 256).alias("base_sha256"),
-        written(F.concat(base, more)).alias("spans"), F.size(more).cast("long").alias("n_learned"))
+    # The rows without a span keep documents that have none, and bring the document ids.
+    shown = found.where("kind is not null or start is null").drop("found", "before").withColumn("is_learned", F.lit(False))
+    span, is_base = F.struct("start", "kind", "end"), F.col("kind").isNotNull() & ~F.col("is_learned")
+    return shown.unionByName(learned, allowMissingColumns=True).groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
+        *[F.count_if(is_base & (F.col("kind") == k)).alias(f"n_{name}") for k, name in enumerate(KINDS)],
+        F.collect_list(F.when(is_base, span)).alias("base"), F.collect_list(F.when(F.col("kind").isNotNull(), span)).alias("all"),
+        F.count_if("is_learned").alias("n_learned")).select(
+        "doc_id", *[f"n_{name}" for name in KINDS], F.sha2(written(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        written(F.col("all")).alias("spans"), "n_learned")
