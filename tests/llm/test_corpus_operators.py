@@ -236,7 +236,7 @@ def test_scores_are_those_of_word_bigram_models(spark):
             for v, w in zip(ring[-1:] + ring, ring):
                 chance = (words[name][w] * scale + 5 / size) / (total + 5)
                 loss -= math.log((pairs[name][v, w] * scale + 5 * chance) / (words[name][v] * scale + 5))
-            assert rows[i][f"{name}_loss"] == pytest.approx(loss / len(texts[i]), abs=1e-5)
+            assert rows[i][f"{name}_loss"] == (pytest.approx(loss / len(ring), abs=1e-5) if len(ring) > 1 else None)
     assert max(rows[i].score for i in (16, 18)) < 0 < min(rows[i].score for i in (17, 19))
 
 

@@ -65,7 +65,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = stage(spark, _table(spark, tables_dir, "labels").where("quality = 1 and toxic = 0")
                  .select(F.col("doc_id").alias("good_id")).distinct(), "good-documents")
     labelled = docs.select("doc_id", "text").join(broadcast_if_small(good), F.col("doc_id") == F.col("good_id"), "left")
-    models = lm_scoring.fit(labelled.withColumn("is_target", F.col("good_id").isNotNull()))
+    models = lm_scoring.fit(labelled.withColumn("is_target", F.col("good_id").isNotNull()), lm_scoring.FOLDS)
     return lm_scoring.cross_entropy_difference(docs, models)
 
 

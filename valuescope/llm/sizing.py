@@ -27,3 +27,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
         for start, end in zip([0, *cuts], [*cuts, len(sizes)]):
             if end > start:
                 yield batch.slice(start, end - start)
+
+
+def least_frequency(counted: DataFrame, most: int) -> int:
+    """The lowest value of ``n`` that at most ``most`` rows reach."""
+    least, total = 1 << 62, 0
+    for level in counted.groupBy("n").count().orderBy(F.desc("n")).limit(most).collect():
+        total += level["count"]
+        if total > most:
+            break
+        least = level["n"]
+    return least

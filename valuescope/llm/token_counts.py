@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from valuescope.llm.sizing import least_frequency
 from valuescope.plans.staging import stage
 
 FREQUENT = 200_000
@@ -126,17 +127,6 @@ def _summed(definition: Broadcast, known: Broadcast) -> Callable:
     return run
 
 
-def _least_frequency(pieces: DataFrame, most: int) -> int:
-    """The lowest frequency from which on at most ``most`` pieces are as frequent."""
-    least, total = 1 << 62, 0
-    for level in pieces.groupBy("n").count().orderBy(F.desc("n")).limit(most).collect():
-        total += level["count"]
-        if total > most:
-            break
-        least = level["n"]
-    return least
-
-
 def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, frequent: int = FREQUENT) -> DataFrame:
     """doc_id, n_bytes (UTF-8), n_tokens and over_limit (more than ``limit`` tokens) of each document.
 
@@ -151,7 +141,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512, frequen
     distinct = docs.select("text").mapInArrow(_vocabulary(definition), "piece string, n long") \
         .groupBy("piece").agg(F.sum("n").alias("n"))
     pieces = stage(spark, distinct.mapInArrow(_encoded(definition), "piece string, n long, tokens int"), "pre-tokens")
-    top = pieces.where(F.col("n") >= _least_frequency(pieces, frequent)).select("piece", "tokens").toPandas()
+    top = pieces.where(F.col("n") >= least_frequency(pieces, frequent)).select("piece", "tokens").toPandas()
     known = spark.sparkContext.broadcast(dict(zip(top["piece"], top["tokens"].tolist())))
 
     # The row number tells repeated documents apart; ids travel as text, which any id column survives.
