@@ -106,9 +106,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that are not contaminated."""
     bad = contamination(docs, benchmark, window).where("contaminated").select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_text")).distinct()
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text")),
-                     "left_anti")
+        F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_text")).distinct()
+    # All columns travel in one, so that none can clash with those of the join.
+    return docs.select(F.struct("*").alias("doc")).join(
+        bad, F.col("doc.doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("doc.text") == F.col("bad_text")),
+        "left_anti").select("doc.*")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

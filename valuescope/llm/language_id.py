@@ -14,12 +14,12 @@ on at most ``FIT_DOCS`` labelled texts a language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from valuescope.plans.staging import stage
@@ -165,7 +165,19 @@ def identify(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_S
     that sorts first.  Columns of these three names are replaced; all other
     columns stay and have no influence.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    guess = docs.withColumn("_guess", _nearest(docs.sparkSession, model, least_share)(F.col("text")))
+    return guess.withColumns({"lang_pred": F.col("_guess.lang"), "score": F.col("_guess.score")}) \
+        .withColumn("rejected", ~F.col("_guess.near")).drop("_guess")
+
+
+def drop_unknown(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_SHARE) -> DataFrame:
+    """The rows of ``docs`` that ``identify`` doesn't reject, with their own columns."""
+    return docs.where(_nearest(docs.sparkSession, model, least_share)(F.col("text"))["near"])
+
+
+def _nearest(spark: SparkSession, model: LanguageModel, least_share: float) -> Callable[[Column], Column]:
+    """The language of the nearest centroid, its cosine, and whether it is near enough."""
+    shared = spark.sparkContext.broadcast(tuple(model))
 
     @F.pandas_udf("lang string, score double, near boolean")
     def nearest(texts: pd.Series) -> pd.DataFrame:
@@ -181,9 +193,7 @@ def identify(docs: DataFrame, model: LanguageModel, least_share: float = LEAST_S
             rows.append((languages[best], float(min(1.0, max(0.0, cosines[best]))), near))
         return pd.DataFrame(rows, columns=["lang", "score", "near"])
 
-    guess = docs.withColumn("_guess", nearest("text"))
-    return guess.withColumns({"lang_pred": F.col("_guess.lang"), "score": F.col("_guess.score")}) \
-        .withColumn("rejected", ~F.col("_guess.near")).drop("_guess")
+    return nearest
 
 
 def held_out() -> Column:

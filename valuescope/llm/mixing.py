@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuescope.llm.sizing import broadcast_if_small
+from valuescope.llm.sizing import broadcast_if_small, numbered_documents
 from valuescope.plans.staging import stage
 
 WEIGHTS = (3, 1, 2)
@@ -114,7 +114,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     rate, copies (0 to ``most``) and taken (copies times size), and ``row_id`` if
     given: a column with a different whole number in every row.
 
-    Each rate is rounded up or down by a hash of the document id.  Per source,
+    Each rate is rounded up or down by a hash of the document's id and text;
+    rows that repeat both also by their place in the table.  Per source,
     ``FITTED_DOCS`` documents are rounded last, one after the other, so that
     they absorb what the others miss of the target.  Results depend only on
     the rows and ``seed``.  A null or wordless text has size 0 and is taken
@@ -124,8 +125,13 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = stage(spark, docs.select("doc_id", "source", size.alias("size"),
-                                    F.xxhash64(F.lit(seed), "doc_id").alias("_order"),
+                                    F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"),
                                     (F.col(row_id) if row_id else F.monotonically_increasing_id()).alias("_row")), "sizes")
+    repeated = stage(spark, rows.groupBy(F.col("_order").alias("_repeated")).count().where("count > 1").drop("count"), "repeated-rows")
+    if not repeated.isEmpty():
+        apart = F.when(F.col("_repeated").isNull(), F.col("_order")).otherwise(F.xxhash64("_order", "_row"))
+        rows = rows.join(broadcast_if_small(repeated), F.col("_order") == F.col("_repeated"), "left") \
+            .withColumn("_order", apart).drop("_repeated")
     sizes = stage(spark, rows.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = stage(spark, source_targets(sizes, weights, share, most), "targets")
     histogram = stage(spark, rows.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("docs")),
@@ -137,7 +143,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     plan = targets.join(tilts.withColumnRenamed("source", "_tilted"), F.col("source").eqNullSafe(F.col("_tilted")),
                         "left").drop("_tilted")
     rated = _join_source(rows, stage(spark, plan, "mix-plan")).withColumn("rate", rate)
-    chance = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    chance = F.pmod(F.xxhash64(F.lit(seed + 1), "_order"), F.lit(1 << 30)) / float(1 << 30)
     rated = rated.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int"))
                              .cast("int"))
 
@@ -161,7 +167,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The documents themselves, each row as often as ``mix_sources`` says; those with no copies go."""
-    rows = stage(docs.sparkSession, docs.withColumn("_id", F.monotonically_increasing_id()), "numbered-documents")
-    copies = mix_sources(rows, row_id="_id").where("copies > 0").select("_id", "copies")
-    return rows.join(copies, "_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))) \
-        .select(*docs.columns)
+    rows = numbered_documents(docs)
+    copies = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), row_id="row").where("copies > 0")
+    return rows.join(copies.select("row", "copies"), "row") \
+        .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

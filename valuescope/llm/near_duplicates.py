@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuescope.llm.sizing import numbered_documents
 from valuescope.plans.staging import stage
 
 SHINGLE_WORDS = 3
@@ -189,8 +190,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """One row of each near-duplicate group: that with the smallest document id, null last, and of its rows the first."""
-    rows = stage(docs.sparkSession, docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicates(rows.select(own.alias("doc_id"), "text"), shingle_words, radius)
-    copies = groups.where("doc_id <> component_id").select("doc_id._row")
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    rows = numbered_documents(docs)
+    own = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = near_duplicates(rows.select(own.alias("doc_id"), "doc.text"), shingle_words, radius)
+    copies = groups.where("doc_id <> component_id").select("doc_id.row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")

@@ -22,27 +22,27 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuescope.llm.decontamination import WORD_ANY_CASE, words
+from valuescope.llm.decontamination import words
 from valuescope.llm.sizing import broadcast_if_small
 from valuescope.plans.staging import stage
 
 NO_ID = -(1 << 63)  # stands for a null document id
 STAGES = 4  # terms in up to a thousandth, a hundredth and a tenth of the documents, and all others
 BUNDLE_QUERIES = 256
-SLICE_DOCS = 1 << 14
+SLICE_DOCS = 1 << 12
 BUNDLES = ("bundle long, slice long, query long, terms array<long>, limits array<long>, owners array<long>, "
            "rows array<long>, docs array<long>, scores array<long>")
 
 
 def _postings(docs: DataFrame, terms: DataFrame) -> tuple[DataFrame, int]:
     """row, doc_id, term and what the term adds to the row's score for each unit of its weight; and the documents' number."""
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long")
-    n_docs, length = docs.select(n_words.alias("n")).where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1))).first()
+    n_words = F.size(words(F.col("text"))).cast("long")
+    n_docs, length = docs.select(n_words.alias("n")).agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum(F.greatest("n", F.lit(0))), F.lit(0))).first()
     each = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                        words(F.col("text")).alias("words")) \
         .select("row", "doc_id", F.size("words").cast("long").alias("n"), F.explode("words").alias("word"))
     counted = each.join(broadcast_if_small(terms), "word").groupBy("row", "doc_id", "n", "term").agg(F.count("*").alias("tf"))
-    part = F.expr(f"(1000000000 * tf) div (1000 * tf + 20 * (50 + (50 * n * {n_docs}L) div {length}L))")
+    part = F.expr(f"(1000000000 * tf) div (1000 * tf + 20 * (50 + (50 * n * {n_docs}L) div {length or 1}L))")
     return stage(docs.sparkSession, counted.select("row", "doc_id", "term", part.alias("part")), "postings"), n_docs
 
 

@@ -1,4 +1,4 @@
-"""Keep what goes to one place at one time small: joins by broadcast, and batches of texts."""
+"""What the corpus operators share: joins by broadcast and batches of texts of a limited size, and numbered rows."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from valuescope.plans.staging import stage
+
 MAX_BROADCAST_ROWS = 200_000
 SLICE_BYTES = 4_000_000
 
@@ -38,3 +40,13 @@ def least_frequency(counted: DataFrame, most: int) -> int:
             break
         least = level["n"]
     return least
+
+
+def numbered_documents(docs: DataFrame) -> DataFrame:
+    """The stored documents, each with all its columns in ``doc`` and a number of its own in ``row``.
+
+    Operators decide by number, since ids may repeat or be null, and give back
+    ``doc.*``, so that no column name can clash with one of theirs.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    return stage(docs.sparkSession, rows, "numbered-documents")
