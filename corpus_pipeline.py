@@ -16,8 +16,7 @@ from valuescope.plans.staging import stage
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters and those unlike any language of the labelled ones."""
     model = language_id.fit(docs.where(~language_id.held_out()))
-    known = language_id.identify(docs, model).where("not rejected")
-    return known.select(*docs.columns)
+    return language_id.drop_unknown(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
