@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from valuescope.plans.staging import stage
 
 MAX_BROADCAST_ROWS = 200_000
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def broadcast_if_small(staged: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
