@@ -25,3 +25,10 @@ def test_being_a_target_does_not_change_a_score(spark, monkeypatch):
     assert abs(inside - outside) < 0.1 * (others - outside)
     monkeypatch.setattr(lm_scoring, "FREQUENT", 20)  # the same sums, nearly all by the join
     assert scores() == got
+
+
+def test_a_text_longer_than_a_slice(spark):
+    docs = spark.createDataFrame([(i, "a b " * 400_000) for i in range(3)], "doc_id long, text string")
+    models = lm_scoring.fit(docs.withColumn("is_target", F.lit(True)))
+    rows = lm_scoring.cross_entropy_difference(docs, models).collect()
+    assert [(r.n_tokens, r.score) for r in rows] == [(800_001, 0.0)] * 3

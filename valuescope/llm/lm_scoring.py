@@ -75,9 +75,9 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words.append(BOUNDARY)
         words += WORD.findall((text or "").lower())
     codes = np.maximum(pd.util.hash_array(np.array(words, dtype=object), categorize=True) >> np.uint64(32), 1)
-    before = np.roll(codes, 1)
+    before, starts = np.roll(codes, 1), np.array(starts, np.int64)
     before[starts] = codes[np.append(starts[1:], len(words)) - 1]
-    return codes.view(np.int64), (before << np.uint64(32) | codes).view(np.int64), np.array(starts)
+    return codes.view(np.int64), (before << np.uint64(32) | codes).view(np.int64), starts
 
 
 def _is_word(gram: Column) -> Column:
