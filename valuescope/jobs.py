@@ -39,11 +39,15 @@ class Tables:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
 
-    def _key(self, what: str, *tables: DataFrame) -> tuple:
-        """Changes when any input file is replaced: the files' paths, sizes and times, as a count and a sum of hashes."""
-        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        files = tuple(tuple(t.select(file.alias("f")).distinct().agg(
-            F.count("*"), F.sum(F.xxhash64("f").cast("decimal(38,0)"))).first()) for t in tables)
+    def _key(self, what: str, *tables: str) -> tuple:
+        """Changes when any input file is replaced: the files' paths, sizes and times, as a count and a sum of hashes.
+
+        The files are only listed; no row is read.
+        """
+        files = tuple(tuple(self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                            .load(f"{self.base_dir}/{table}.parquet").agg(F.count("*"), F.sum(
+                                F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first())
+                      for table in tables)
         return (self.spark.sparkContext.applicationId, self.base_dir, what, files)
 
     @property
@@ -52,10 +56,9 @@ class Tables:
 
         A session reuses the staged rows while the input files are unchanged.
         """
-        docs = self.fundamental_docs
-        key = self._key("document-rows", docs)
+        key = self._key("document-rows", "fundamental_docs")
         if key not in _STAGED:
-            _STAGED[key] = stage(self.spark, documents.document_rows(docs), "document-rows")
+            _STAGED[key] = stage(self.spark, documents.document_rows(self.fundamental_docs), "document-rows")
         return _STAGED[key]
 
     @property
@@ -65,7 +68,7 @@ class Tables:
         Snapshots, screens, exports and stores all start from it, so a session
         that runs several of them builds it once.
         """
-        key = self._key("wide", self.fundamental_docs, self.eod_prices)
+        key = self._key("wide", "fundamental_docs", "eod_prices")
         if key not in _STAGED:
             _STAGED[key] = stage(self.spark, wide.fundamentals_wide(self.rows, self.eod_prices), "wide")
         return _STAGED[key]
@@ -336,6 +339,13 @@ def nearest_peers(spark, base_dir, k: int = 5, as_of: dt.date = DEFAULT_AS_OF):
     return similarity.nearest_peers(snap, k)
 
 
+def sector_standing(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
+    """Each common stock's screen metrics next to those of its own sector."""
+    from valuescope.operators import sectors
+    t = Tables(spark, base_dir)
+    return sectors.sector_standing(_snapshot(t, as_of), sectors.company_sectors(t.fundamental_docs))
+
+
 # Inventory and download planning ----------------------------------------------------
 
 def scan_file_inventory(spark, base_dir):
@@ -349,6 +359,13 @@ def download_gaps(spark, base_dir):
     return gaps(t.listings, t.file_listing)
 
 
+def overdue_downloads(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
+    """Common stocks whose fundamentals or prices have gone out of date."""
+    from valuescope.plans import overdue
+    t = Tables(spark, base_dir)
+    return overdue.overdue_downloads(t.listings, t.fundamental_docs, px.merge_price_history(t.eod_prices), as_of)
+
+
 def except_unprocessed(spark, base_dir):
     from valuescope.sources.inventory import except_unprocessed as unprocessed
     return unprocessed(Tables(spark, base_dir).file_listing)
