@@ -192,8 +192,11 @@ def join_price_exact(spark, base_dir):
 
 def join_price_asof(spark, base_dir, lookback_days: int = px.DEFAULT_LOOKBACK_DAYS):
     t = Tables(spark, base_dir)
-    near = px.prices_near_periods(t.eod_prices, wide.record_dates(t.rows), lookback_days)
-    return px.join_price_asof(_periods(t), px.merge_price_history(near), lookback_days)
+    # Every period has the date of some record, so the statements are matched only once, for the result.
+    dates = wide.record_dates(t.rows)
+    near = px.prices_near_periods(t.eod_prices, dates, lookback_days)
+    found = px.join_price_asof(dates, px.merge_price_history(near), lookback_days)
+    return _periods(t).join(found, ["symbol", "date"]).select("symbol", "period_type", "date", "price_date", "Price", "match")
 
 
 # Wide table, line items, quarantine -------------------------------------------
