@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from valuescope.operators import peers as nearest
 from valuescope.operators import screens, similarity
 from valuescope.operators.screens import SCREEN_METRICS, SCREENS
 
@@ -65,8 +66,8 @@ def _brute_knn(rows, k):
     return out
 
 
-@pytest.mark.parametrize("width", [1, 3, None])
-def test_nearest_peers_match_brute_force(spark, width):
+@pytest.mark.parametrize("block_size", [1, 9, 64])
+def test_nearest_peers_match_brute_force(spark, block_size):
     rng = random.Random(3)
     rows = []
     for i in range(40):
@@ -78,7 +79,7 @@ def test_nearest_peers_match_brute_force(spark, width):
     rows.append(_row("DUP1", **{m: 0.25 for m in SCREEN_METRICS}))
     rows.append(_row("DUP2", **{m: 0.25 for m in SCREEN_METRICS}))
     snap = _snapshot(spark, rows)
-    got = similarity.nearest_peers(snap, k=5, initial_width=width).collect()
+    got = nearest.nearest_peers(snap, k=5, block_size=block_size).collect()
     want = _brute_knn(rows, 5)
     by_symbol = {}
     for r in got:
@@ -90,6 +91,37 @@ def test_nearest_peers_match_brute_force(spark, width):
         assert all(abs(d - e) < 1e-9 for (_, _, d), (e, _) in zip(peers, want[s]))
 
 
+def test_many_equal_stocks_are_peers_by_symbol(spark):
+    rows = [_row(f"E{i:03d}") for i in range(300)] + [_row("FAR", PE=90.0), _row("NEAR", PE=11.0)]
+    got = {}
+    for r in nearest.nearest_peers(_snapshot(spark, rows), k=2).collect():
+        got.setdefault(r["symbol"], {})[r["rank"]] = (r["peer"], r["distance"])
+    assert len(got) == 302 and all(len(peers) == 2 for peers in got.values())
+    assert got["E000"] == {1: ("E001", 0.0), 2: ("E002", 0.0)}
+    assert got["E299"] == {1: ("E000", 0.0), 2: ("E001", 0.0)}
+    assert [got["FAR"][i][0] for i in (1, 2)] == ["NEAR", "E000"]
+    alike = nearest.nearest_peers(_snapshot(spark, rows[:3]), k=5).collect()
+    assert sorted((r["symbol"], r["rank"], r["peer"]) for r in alike) == [
+        ("E000", 1, "E001"), ("E000", 2, "E002"), ("E001", 1, "E000"), ("E001", 2, "E002"), ("E002", 1, "E000"),
+        ("E002", 2, "E001")]
+    assert nearest.nearest_peers(_snapshot(spark, rows[:1])).count() == 0
+    assert nearest.nearest_peers(_snapshot(spark, [])).count() == 0
+
+
+def test_stocks_are_compared_with_few_blocks_of_others(spark):
+    def compared(n):
+        rng = random.Random(5)
+        centres = [[rng.gauss(0, 10) for _ in SCREEN_METRICS] for _ in range(40)]
+        points = [(i, *[rng.gauss(c, 0.5) for c in centres[i % 40]]) for i in range(n)]
+        z = spark.createDataFrame(points, "symbol long, " + ", ".join(f"{m} double" for m in SCREEN_METRICS))
+        blocks = nearest._blocks_of_points(z, SCREEN_METRICS, 6, 16)
+        return nearest.close_blocks(nearest._with_reach(blocks, SCREEN_METRICS, 6), SCREEN_METRICS).count()
+
+    few, many = compared(1000), compared(8000)
+    assert many < 20 * few  # all pairs of blocks would be 64 times as many
+    assert many < 0.2 * (8000 / 16) ** 2
+
+
 def test_rank_by_similarity_ties_by_symbol(spark):
     rows = [_row("T", PE=1.0), _row("B", PE=2.0), _row("A", PE=2.0), _row("C", PE=5.0), _row("N", PE=None)]
     snap = _snapshot(spark, rows)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -123,6 +124,28 @@ def test_price_stream_equals_batch_merge_for_any_split(spark):
         assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
 
 
+def test_price_stream_reads_a_merged_copy_and_later_batches(spark):
+    root = fresh_dir()
+    src, store, ckpt = (os.path.join(root, name) for name in ("src", "store", "ckpt"))
+
+    def add(day, value, hours):
+        row = ("A", day, None, None, None, value, value, 10, hours, T0 + dt.timedelta(hours=hours))
+        spark.createDataFrame([row], EOD_PRICES).coalesce(1).write.mode("append").parquet(src)
+
+    for hours in range(3):
+        add("2020-01-02", float(hours), hours)
+    price_merge.run_price_merge(spark, src, store, ckpt, max_files_per_trigger=1, merge_after=3)
+    assert len(os.listdir(os.path.join(store, "versions-merged"))) == 1
+    add("2020-01-02", 99.0, -1)
+    add("2020-01-03", 7.0, 1)
+    price_merge.run_price_merge(spark, src, store, ckpt, max_files_per_trigger=1, merge_after=3)
+    assert len(os.listdir(os.path.join(store, "versions-merged"))) == 1
+    got = price_merge.read_price_store(spark, store)
+    assert sorted((str(r["date"]), r["close"]) for r in got.collect()) == [("2020-01-02", 2.0), ("2020-01-03", 7.0)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*batch#\d+ > 2\)", plan)  # files of merged batches aren't read
+
+
 def _good_doc(eps):
     dates = ["2020-03-31", "2020-06-30"]
     q = {d: record(d, netIncome="1", commonStockSharesOutstanding="10") for d in dates}
@@ -151,6 +174,12 @@ def test_fundamentals_stream_keeps_only_the_newest_download(spark):
     eps = {(r["symbol"], r["period_type"]): r["EPS"] for r in got.where(F.col("date") == dt.date(2020, 6, 30)).collect()}
     assert eps == {("A", "quarterly"): 2.0, ("B", "quarterly"): 3.0}
     assert got.count() == 6
+    before = sorted(map(str, got.collect()))
+    stream_refresh.run_refresh(spark, src, prices, store, ckpt, merge_after=1)
+    merged = os.path.join(store, "wide-merged")
+    assert spark.read.parquet(os.path.join(merged, os.listdir(merged)[0])).count() == 6
+    assert sorted(map(str, stream_refresh.read_refreshed(spark, store).collect())) == before
+    assert stream_refresh.read_rejected(spark, store).count() == 0
 
 
 def test_refresh_appends_once_and_reruns_add_nothing(spark):

@@ -336,10 +336,10 @@ def rank_by_similarity(spark, base_dir, target: str | None = None, k: int = 10,
 
 
 def nearest_peers(spark, base_dir, k: int = 5, as_of: dt.date = DEFAULT_AS_OF):
-    from valuescope.operators import similarity
+    from valuescope.operators import peers
     t = Tables(spark, base_dir)
     snap = stage(spark, _snapshot(t, as_of), "snapshot")
-    return similarity.nearest_peers(snap, k)
+    return peers.nearest_peers(snap, k)
 
 
 def sector_standing(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):

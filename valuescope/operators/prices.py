@@ -60,33 +60,38 @@ def reduce_price_versions(per_fetch: DataFrame) -> DataFrame:
 def price_history_quality(prices: DataFrame) -> DataFrame:
     """Per-symbol validation report of downloaded price rows.
 
-    The rows are shuffled once on (symbol, trade_date, download_id); three
-    aggregations then run inside that partitioning without further
-    shuffles: exact rows with their multiplicity (repeats), distinct
-    adjusted closes per key (two or more non-null values is a conflict
-    within one download) and per-key totals.  A ticker holding a large share
-    of the rows is spread over its days; the per-symbol totals are partial
-    aggregations of the small per-key rows.
+    The rows are shuffled once on (symbol, trade_date); four aggregations then
+    run inside that partitioning: exact rows with their multiplicity
+    (repeats), distinct adjusted closes per download (two or more non-null
+    values is a conflict), totals per download and totals per day.  A ticker
+    holding a large share of the rows is spread over its days, and its totals
+    are partial sums over one row a day.  Downloads, which span days, are
+    counted by themselves from the two columns that this needs.
     """
-    keys = ["symbol", "trade_date", "download_id"]
-    exact = (prices.repartition(*keys).groupBy(*prices.columns).agg(F.count("*").alias("c")))
-    per_value = exact.groupBy(*keys, "adjusted_close").agg(
+    day = ["symbol", "trade_date"]
+    exact = prices.repartition(*day).groupBy(*prices.columns).agg(F.count("*").alias("c"))
+    per_value = exact.groupBy(*day, "download_id", "adjusted_close").agg(
         F.sum("c").alias("c"), F.sum(F.col("c") - 1).alias("repeats"))
-    per_key = (per_value.groupBy(*keys)
-               .agg(F.sum("c").alias("n"), F.sum("repeats").alias("repeats"),
-                    F.count("adjusted_close").alias("n_values"),
-                    F.sum(F.when(F.col("adjusted_close").isNull(), F.col("c")).otherwise(0)).alias("n_null"))
-               .withColumn("date", parse_iso_date("trade_date")))
-    return per_key.groupBy("symbol").agg(
+    per_download = per_value.groupBy(*day, "download_id").agg(
+        F.sum("c").alias("n"), F.sum("repeats").alias("repeats"), F.count("adjusted_close").alias("n_values"),
+        F.sum(F.when(F.col("adjusted_close").isNull(), F.col("c")).otherwise(0)).alias("n_null"))
+    # A valid day has one spelling, so the rows of a trade_date are those of a day.
+    per_day = per_download.groupBy(*day).agg(
+        F.sum("n").alias("n"), F.sum("repeats").alias("repeats"), F.max("n_values").alias("n_values"),
+        F.sum("n_null").alias("n_null")).withColumn("date", parse_iso_date("trade_date"))
+    totals = per_day.groupBy("symbol").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(F.col("date").isNull(), F.col("n")).otherwise(0)).alias("n_bad_dates"),
         F.min("date").alias("first_day"),
         F.max("date").alias("last_day"),
-        F.count_distinct("date").alias("n_days"),
-        F.count_distinct("download_id").alias("n_downloads"),
+        F.count("date").alias("n_days"),
         F.sum("repeats").alias("n_repeated"),
-        F.count_distinct(F.when(F.col("n_values") >= 2, F.col("date"))).alias("n_conflict_days"),
+        F.count_if(F.col("date").isNotNull() & (F.col("n_values") >= 2)).alias("n_conflict_days"),
         F.sum("n_null").alias("n_null_adjusted"))
+    downloads = prices.groupBy(F.col("symbol").alias("of_symbol")).agg(F.count_distinct("download_id").alias("n_downloads"))
+    return totals.join(downloads, F.col("symbol").eqNullSafe(F.col("of_symbol"))).select(
+        "symbol", "n_rows", "n_bad_dates", "first_day", "last_day", "n_days", "n_downloads", "n_repeated",
+        "n_conflict_days", "n_null_adjusted")
 
 
 def join_price_exact(periods: DataFrame, daily: DataFrame) -> DataFrame:

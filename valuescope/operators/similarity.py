@@ -12,8 +12,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from valuescope.operators.ranking import number_rows
-from valuescope.plans.staging import stage as materialize
 from valuescope.operators.screens import SCREEN_METRICS
 
 
@@ -41,16 +39,6 @@ def zscores(pop: DataFrame) -> tuple[DataFrame, list[str]]:
     return pop.select("symbol", *cols), used
 
 
-def _distance(left: str, right: str, metrics: list[str]):
-    if not metrics:
-        return F.lit(0.0)
-    total = None
-    for m in metrics:
-        term = F.pow(F.col(f"{left}.{m}") - F.col(f"{right}.{m}"), 2)
-        total = term if total is None else total + term
-    return F.sqrt(total)
-
-
 def rank_by_similarity(snapshot: DataFrame, target: str, k: int = 10,
                        candidates: DataFrame | None = None) -> DataFrame:
     """The k candidates nearest to ``target`` (ties by symbol), with their rank."""
@@ -68,79 +56,3 @@ def rank_by_similarity(snapshot: DataFrame, target: str, k: int = 10,
     top = pool.select("symbol", dist.alias("distance")).orderBy("distance", "symbol").limit(k)
     w = Window.orderBy("distance", "symbol")
     return top.select("symbol", "distance", F.row_number().over(w).alias("rank"))
-
-
-def nearest_peers(snapshot: DataFrame, k: int = 5, stage=None, initial_width: int | None = None) -> DataFrame:
-    """For every population symbol, its k nearest other symbols (exact).
-
-    All pairs are never formed.  Points are numbered along a unit-length
-    projection of their z-scores; since the projection never exceeds the
-    distance, a point whose k-th candidate within a band of neighbours in
-    that order is strictly closer than the projected gap to the band's edges
-    already has its exact answer.  Only unresolved points are re-checked
-    with a doubled band, until every point is resolved (at worst the band
-    spans the population).  ``stage`` materialises the numbered points and
-    each round's results (by default as Parquet under the checkpoint root),
-    so rounds re-read them instead of recomputing the snapshot and the plan
-    does not grow from round to round.
-    """
-    if stage is None:
-        session = snapshot.sparkSession
-
-        def stage(df):
-            return materialize(session, df, "peers")
-    z, used = zscores(population(snapshot))
-    d = max(len(used), 1)
-    proj = sum((F.col(m) for m in used[1:]), F.col(used[0])) / F.lit(math.sqrt(d)) if used else F.lit(0.0)
-    points = stage(number_rows(z.withColumn("proj", proj), [F.col("proj"), F.col("symbol")], "pos", 0))
-    n = points.count()
-    spark = snapshot.sparkSession
-    empty = spark.createDataFrame([], "symbol string, peer string, distance double, rank int")
-    if n <= 1:
-        return empty
-    width = max(initial_width or max(8 * k, 32), 1)
-    pending = points.select("symbol", "pos", "proj")
-    results = []
-    while True:
-        found, unresolved = _band_round(points, pending, used, k, width, n)
-        results.append(found)
-        unresolved = stage(unresolved)
-        if unresolved.count() == 0:
-            break
-        pending = unresolved
-        width *= 2
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _band_round(points: DataFrame, pending: DataFrame, used: list[str], k: int, width: int, n: int):
-    edge = width + 1
-    probes = pending.select(F.col("symbol").alias("anchor"), F.col("pos").alias("anchor_pos"),
-                            F.col("proj").alias("anchor_proj"),
-                            F.explode(F.sequence(F.lit(-edge), F.lit(edge))).alias("offset"))
-    probes = probes.where(F.col("offset") != 0).withColumn("pos", F.col("anchor_pos") + F.col("offset"))
-    joined = probes.join(points, "pos", "inner")
-    a = points.select("symbol", *used).alias("a")
-    inband = joined.where(F.abs(F.col("offset")) <= width).alias("b").join(
-        a, F.col("b.anchor") == F.col("a.symbol"))
-    cand = inband.select(F.col("b.anchor").alias("symbol"), F.col("b.symbol").alias("peer"),
-                         _distance("a", "b", used).alias("distance"))
-    w = Window.partitionBy("symbol").orderBy("distance", "peer")
-    top = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    kth = top.groupBy("symbol").agg(F.max("distance").alias("kth"), F.count("*").alias("n_found"))
-    gaps = (joined.where(F.abs(F.col("offset")) == edge)
-            .groupBy(F.col("anchor").alias("symbol"))
-            .agg(F.min(F.abs(F.col("proj") - F.col("anchor_proj"))).alias("gap")))
-    status = (pending.select("symbol", "pos").join(kth, "symbol", "left").join(gaps, "symbol", "left"))
-    covers_all = (F.col("pos") - width <= 0) & (F.col("pos") + width >= n - 1)
-    needed = F.least(F.lit(k), F.lit(n - 1))
-    resolved = covers_all | ((F.col("n_found") >= needed) & (F.col("gap").isNull() | (F.col("kth") < F.col("gap"))))
-    status = status.withColumn("resolved", F.coalesce(resolved, F.lit(False)))
-    done = status.where("resolved").select("symbol")
-    found = top.join(done, "symbol", "left_semi").select("symbol", "peer", "distance",
-                                                         F.col("rank").cast("int").alias("rank"))
-    unresolved = status.where(~F.col("resolved")).join(points.select("symbol", "proj"), "symbol") \
-        .select("symbol", "pos", "proj")
-    return found, unresolved

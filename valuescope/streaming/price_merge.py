@@ -7,7 +7,8 @@ the stream's checkpoint records which batches are committed.  The table is
 merge-on-read: reading reduces all versions to the newest download per day.
 Because that reduction is order-insensitive and idempotent, any arrival
 order, batch split or late row gives the same final table, and a late row
-with an older download time never replaces newer values.
+with an older download time never replaces newer values.  From time to time
+the versions are merged, so that reading doesn't slow down with every batch.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from valuescope.operators.prices import reduce_price_versions, valid_price_rows
 from valuescope.sources.tables import EOD_PRICES
+from valuescope.streaming.batches import MERGE_AFTER, merge_batches, read_batches
 
 
 def _versions(batch: DataFrame) -> DataFrame:
@@ -26,7 +28,8 @@ def _versions(batch: DataFrame) -> DataFrame:
 
 
 def run_price_merge(spark: SparkSession, source_dir: str, store: str, checkpoint: str,
-                    file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                    merge_after: int = MERGE_AFTER) -> None:
     """Consume every price file now in ``source_dir`` (declared schema) into ``store``."""
     reader = spark.readStream.schema(EOD_PRICES).format("parquet")
     if file_glob:
@@ -41,10 +44,10 @@ def run_price_merge(spark: SparkSession, source_dir: str, store: str, checkpoint
     query = (reader.load(source_dir).writeStream.foreachBatch(upsert)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    merge_batches(spark, versions_root, reduce_price_versions, merge_after)
 
 
 def read_price_store(spark: SparkSession, store: str) -> DataFrame:
     """The maintained daily history: per symbol and day, the newest download's values."""
-    versions = spark.read.parquet(f"{store.rstrip('/')}/versions").drop("batch")
-    return reduce_price_versions(versions).select(
+    return reduce_price_versions(read_batches(spark, f"{store.rstrip('/')}/versions")).select(
         "symbol", "date", "adjusted_close", "close", "volume", "fetched_at")

@@ -6,7 +6,8 @@ newer are rebuilt.  A batch writes its rebuilt rows, its index entries and
 its rejected symbols to ``batch=<id>`` folders with overwrite, so a replayed
 batch replaces its own output.  Reading keeps, per symbol, only the rows
 built from its newest indexed download, so rows of an older download are
-gone whatever order the downloads arrived in.
+gone whatever order the downloads arrived in.  From time to time the batches
+are merged, which leaves such rows out for good.
 """
 
 from __future__ import annotations
@@ -19,12 +20,7 @@ from valuescope.plans.staging import release, stage
 from valuescope.plans.wide import fundamentals_wide
 from valuescope.sources.documents import document_rows, envelopes, latest_downloads
 from valuescope.sources.tables import FUNDAMENTAL_DOCS
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+from valuescope.streaming.batches import MERGE_AFTER, has_batches, merge_batches, read_batches
 
 
 def _latest_versions(index: DataFrame) -> DataFrame:
@@ -33,7 +29,8 @@ def _latest_versions(index: DataFrame) -> DataFrame:
 
 
 def run_refresh(spark: SparkSession, source_dir: str, prices: DataFrame, store: str, checkpoint: str,
-                file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
+                file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                merge_after: int = MERGE_AFTER) -> None:
     """Consume every fundamentals file now in ``source_dir`` and rebuild symbols with newer documents."""
     root = store.rstrip("/")
     reader = spark.readStream.schema(FUNDAMENTAL_DOCS).format("parquet")
@@ -44,8 +41,8 @@ def run_refresh(spark: SparkSession, source_dir: str, prices: DataFrame, store:
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         newest = latest_downloads(batch)
-        if _exists(spark, f"{root}/index"):
-            known = _latest_versions(spark.read.parquet(f"{root}/index").where(F.col("batch") < batch_id))
+        if has_batches(spark, f"{root}/index"):
+            known = _latest_versions(read_batches(spark, f"{root}/index", before=batch_id))
             k = known.alias("k")
             n = newest.alias("n")
             newer = n.join(k, F.col("n.symbol") == F.col("k.symbol"), "left").where(
@@ -71,19 +68,23 @@ def run_refresh(spark: SparkSession, source_dir: str, prices: DataFrame, store:
     query = (reader.load(source_dir).writeStream.foreachBatch(rebuild)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    for table in ("wide", "rejected"):
+        merge_batches(spark, f"{root}/{table}", lambda rows: _of_newest_downloads(spark, root, rows), merge_after)
+    merge_batches(spark, f"{root}/index", _latest_versions, merge_after)
+
+
+def _of_newest_downloads(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    latest = _latest_versions(read_batches(spark, f"{root}/index"))
+    return rows.join(latest, ["symbol", "download_id", "fetched_at"], "left_semi")
 
 
 def read_refreshed(spark: SparkSession, store: str) -> DataFrame:
     """The maintained wide table: each symbol's rows from its newest download only."""
     root = store.rstrip("/")
-    latest = _latest_versions(spark.read.parquet(f"{root}/index"))
-    wide = spark.read.parquet(f"{root}/wide").drop("batch")
-    return wide.join(latest, ["symbol", "download_id", "fetched_at"], "left_semi").drop("download_id", "fetched_at")
+    return _of_newest_downloads(spark, root, read_batches(spark, f"{root}/wide")).drop("download_id", "fetched_at")
 
 
 def read_rejected(spark: SparkSession, store: str) -> DataFrame:
     """Symbols whose newest download can't be built, with the reason."""
     root = store.rstrip("/")
-    latest = _latest_versions(spark.read.parquet(f"{root}/index"))
-    return spark.read.parquet(f"{root}/rejected").join(latest, ["symbol", "download_id", "fetched_at"], "left_semi") \
-        .select("symbol", "reason")
+    return _of_newest_downloads(spark, root, read_batches(spark, f"{root}/rejected")).select("symbol", "reason")
