@@ -65,18 +65,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     blocks = -(-known.count() // BLOCK_WINDOWS)
     row = ["doc_id", F.xxhash64("text").alias("text_hash")]
     found = None
-    for length in lengths:
+    if lengths:
+        # A text is read and cut into words once for all window lengths.
+        by_length = F.array(*[_windows(F.col("words"), length, F.xxhash64) for length in lengths])
         texts = docs.select(*row, words(F.col("text")).alias("words")) \
-            .withColumn("hashes", _windows(F.col("words"), length, F.xxhash64))
+            .select("doc_id", "text_hash", "words", F.explode(by_length).alias("hashes"))
         # The outer form keeps the optimizer from evaluating the hashes a second time in a filter.
         windows = texts.select("doc_id", "text_hash", "words", F.posexplode_outer("hashes").alias("at", "hash"))
         for block in range(blocks):
-            part = known.where((F.col("length") == length) & (F.pmod("hash", F.lit(blocks)) == block))
+            part = known.where(F.pmod("hash", F.lit(blocks)) == block).withColumnRenamed("hash", "known")
             # Written as two bounds, since an equality would become a join key, computed for every window.
-            gram = F.slice("words", F.col("at") + 1, length)
+            gram = F.slice("words", F.col("at") + 1, F.col("length"))
             same = (gram >= F.col("gram")) & (gram <= F.col("gram"))
-            hits = windows.join(F.broadcast(part.withColumnRenamed("hash", "known")),
-                                (F.col("hash") == F.col("known")) & same) \
+            hits = windows.join(F.broadcast(part), (F.col("hash") == F.col("known")) & same) \
                 .select("doc_id", "text_hash", "at", "length", "known", "items")
             found = hits if found is None else found.unionByName(hits)
     counted = docs.select(*row, F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0))

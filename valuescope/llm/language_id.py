@@ -9,7 +9,7 @@ is under ``LEAST_SHARE`` of what is usual for labelled texts of that language
 with about as many different n-grams.
 
 Document frequencies come from all labelled texts; the centroids are clustered
-on at most ``FIT_DOCS`` labelled texts a language.
+on at most ``FIT_DOCS`` different labelled texts a language.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from valuescope.llm.sizing import broadcast_if_small
 from valuescope.plans.staging import stage
 
 FEATURES = 1 << 14
@@ -114,6 +115,27 @@ def _usual_cosines(sample: DataFrame, idf: np.ndarray, halves: dict[tuple[str, i
     return usual
 
 
+def _sample(usable: DataFrame, most: int) -> DataFrame:
+    """At most ``most`` different texts of each language, with lang, text and chance, the hash that chose them.
+
+    The lowest hashes are chosen.  Counts by the hashes' first bits tell up to
+    which of them a language needs to be sorted, so no task sorts all of its texts.
+    """
+    spark = usable.sparkSession
+    chances = stage(spark, usable.select("lang", F.xxhash64("text").alias("chance")).distinct(), "labelled-texts")
+    first_bits = F.shiftright("chance", 48)
+    counts = chances.groupBy("lang", first_bits.alias("bits")).agg(F.count("*").alias("texts"))
+    lower = Window.partitionBy("lang").orderBy("bits").rowsBetween(Window.unboundedPreceding, -1)
+    needed = counts.withColumn("before", F.coalesce(F.sum("texts").over(lower), F.lit(0))).where(F.col("before") < most) \
+        .groupBy("lang").agg(F.max("bits").alias("last"))
+    by_chance = Window.partitionBy("lang").orderBy("chance")
+    chosen = chances.join(needed, "lang").where(first_bits <= F.col("last")) \
+        .withColumn("n", F.row_number().over(by_chance)).where(F.col("n") <= most).select("lang", "chance")
+    chosen = broadcast_if_small(stage(spark, chosen, "labelled-sample"))
+    return usable.select("lang", "text", F.xxhash64("text").alias("chance")).join(chosen, ["lang", "chance"], "left_semi") \
+        .groupBy("lang", "chance").agg(F.first("text").alias("text"))
+
+
 def fit(labelled: DataFrame, fit_docs: int = FIT_DOCS, centroids: int = CENTROIDS) -> LanguageModel:
     """Learn from the text and lang of ``labelled``; rows without a lang or a letter teach nothing."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
@@ -131,12 +153,7 @@ def fit(labelled: DataFrame, fit_docs: int = FIT_DOCS, centroids: int = CENTROID
     def weights(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: _vector(t, idf)[1].tolist())
 
-    by_chance = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = usable.select("doc_id", "lang").withColumn("n", F.row_number().over(by_chance)) \
-        .where(F.col("n") <= fit_docs).select("doc_id").distinct()
-    chosen = stage(labelled.sparkSession, chosen, "labelled-sample")
-    texts = usable.join(F.broadcast(chosen), "doc_id", "left_semi") \
-        .select("lang", "text", F.pmod(F.xxhash64("doc_id"), F.lit(2)).cast("int").alias("half"))
+    texts = _sample(usable, fit_docs).select("lang", "text", F.pmod("chance", F.lit(2)).cast("int").alias("half"))
     sample = texts.select("lang", "half", features("text").alias("at"), weights("text").alias("weight")) \
         .orderBy("lang", "at").toPandas()
     found, languages, halves = [np.empty((0, FEATURES), np.float32)], [], {}
