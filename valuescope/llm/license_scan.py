@@ -1,7 +1,8 @@
 """Recognise licences by looking up the digest of a text's canonical form.
 
-The canonical form has no upper case, punctuation or copyright lines, one
-spelling for words that have several, and single blanks.  Two texts with the
+The canonical form has no upper case, punctuation, numbers of list items or
+copyright statements, one spelling for words that have several, and single
+blanks.  Two texts with the
 same canonical form are the same licence, so its digest is looked up in a table
 of known licences' digests: for whole documents, and for single lines, which
 may be a notice that stands for a licence.
@@ -16,9 +17,19 @@ from valuescope.llm.license_texts import NOTICES, TEXTS, long_texts
 from valuescope.llm.sizing import broadcast_if_small
 from valuescope.plans.staging import stage
 
-# Lines that name a holder or a year; licence wording may also have a line that starts with "copyright" or "(c)".
-COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:copyright[^\p{L}\p{N}\n]*(?:[0-9]{4}|\(c\)|©|by\b|yyyy\b|year\b)"
-                  r"|\(c\)[^\p{L}\p{N}\n]*(?:[0-9]{4}|copyright\b)|©|all rights reserved[^\p{L}\n]*$).*$")
+# Words that follow "copyright" in the wording of licences; after any other word or a year the line states who holds it.
+WORDING = ("also|and|are|disclaimer|doctrines|holders?|if|including|interest|law|licen[cs]e|line|more|notices?|on|or|owner"
+           "|ownership|patent|permission|resulting|statement|those|treaty|the(?= software| library| program|$)")
+# First words of the line after a copyright statement if the statement doesn't go on there.
+NEXT_PART = ("permission|redistribution|licen[cs]ed?|released|distributed|this|everyone|all|mit|isc|bsd|apache|the (?:mit|isc"
+             "|software)|copyright|verbatim|provided")
+COPYRIGHT_STATEMENT = (
+    r"(?m)^[^\p{L}\n]*(?:copyright\b(?:[^\p{L}\p{N}\n]*(?:[0-9]{4}|\(c\)|©)|[^\p{L}\n]+(?!(?:" + WORDING + r")\b)\p{L})"
+    r"|\(c\)[^\p{L}\p{N}\n]*(?:[0-9]{4}|copyright\b)|©).*$"
+    r"(?:\n(?![^\p{L}\n]*(?:" + NEXT_PART + r")\b)[^\n]*\p{L}[^\n]*){0,2}"
+    r"|^[^\p{L}\n]*all rights reserved[^\p{L}\n]*$")
+# The number of a list item, which others write as a bullet: at the start of a paragraph or after the end of a phrase.
+ITEM_NUMBER = r"(^|\n[^\S\n]*\n|[.;:])(\s*)\(?[0-9]{1,2}[.)](?=\s)"
 # Spellings that mean the same in a licence, each pattern with what it becomes.
 SPELLINGS = (
     (r"\blicence", "license"),
@@ -34,7 +45,8 @@ SPELLINGS = (
 def canonical(text: Column) -> Column:
     """The canonical form of each line of a text, lines still apart; lines may be empty."""
     text = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
-    text = F.regexp_replace(text, COPYRIGHT_LINE, "")
+    text = F.regexp_replace(text, COPYRIGHT_STATEMENT, "")
+    text = F.regexp_replace(text, ITEM_NUMBER, "$1$2")
     text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, one in SPELLINGS:
         text = F.regexp_replace(text, spelling, one)
