@@ -66,11 +66,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     row = ["doc_id", F.xxhash64("text").alias("text_hash")]
     found = None
     if lengths:
-        # A text is read and cut into words once for all window lengths.
+        # A text is read and cut into words once for all window lengths.  The outer forms of explode keep the optimizer
+        # from evaluating the hashes a second time in a filter.
         by_length = F.array(*[_windows(F.col("words"), length, F.xxhash64) for length in lengths])
         texts = docs.select(*row, words(F.col("text")).alias("words")) \
-            .select("doc_id", "text_hash", "words", F.explode(by_length).alias("hashes"))
-        # The outer form keeps the optimizer from evaluating the hashes a second time in a filter.
+            .select("doc_id", "text_hash", "words", F.explode_outer(by_length).alias("hashes"))
         windows = texts.select("doc_id", "text_hash", "words", F.posexplode_outer("hashes").alias("at", "hash"))
         for block in range(blocks):
             part = known.where(F.pmod("hash", F.lit(blocks)) == block).withColumnRenamed("hash", "known")
