@@ -129,6 +129,7 @@ def _sample(usable: DataFrame, most: int) -> DataFrame:
     needed = counts.withColumn("before", F.coalesce(F.sum("texts").over(lower), F.lit(0))).where(F.col("before") < most) \
         .groupBy("lang").agg(F.max("bits").alias("last"))
     by_chance = Window.partitionBy("lang").orderBy("chance")
+    needed = broadcast_if_small(stage(spark, needed, "sampled-hashes"))
     chosen = chances.join(needed, "lang").where(first_bits <= F.col("last")) \
         .withColumn("n", F.row_number().over(by_chance)).where(F.col("n") <= most).select("lang", "chance")
     chosen = broadcast_if_small(stage(spark, chosen, "labelled-sample"))
