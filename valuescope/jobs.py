@@ -317,6 +317,19 @@ def screen_backtest(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF, filters=Non
                                       positive_only)
 
 
+def forecast_annual_eps(spark, base_dir):
+    """Each annual report's EPS with a forecast of the next one, made from what was known when it was filed."""
+    from valuescope.operators import forecasts
+    return forecasts.forecast_annual_eps(_wide(Tables(spark, base_dir)))
+
+
+def earnings_reactions(spark, base_dir):
+    """Each stock's return right after its quarterly earnings reports and in the weeks that followed."""
+    from valuescope.operators import reactions
+    t = Tables(spark, base_dir)
+    return reactions.earnings_reactions(t.rows, px.merge_price_history(t.eod_prices), t.listings)
+
+
 # Similarity -----------------------------------------------------------------------
 
 def rank_by_similarity(spark, base_dir, target: str | None = None, k: int = 10,
@@ -342,6 +355,13 @@ def nearest_peers(spark, base_dir, k: int = 5, as_of: dt.date = DEFAULT_AS_OF):
     return peers.nearest_peers(snap, k)
 
 
+def comoving_stocks(spark, base_dir, k: int = 5, min_days: int = 120):
+    """The stocks whose daily returns correlate most with each common stock's own."""
+    from valuescope.operators import comovement
+    t = Tables(spark, base_dir)
+    return comovement.comoving_stocks(px.merge_price_history(t.eod_prices), t.listings, k, min_days)
+
+
 def sector_standing(spark, base_dir, as_of: dt.date = DEFAULT_AS_OF):
     """Each common stock's screen metrics next to those of its own sector."""
     from valuescope.operators import sectors

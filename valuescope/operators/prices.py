@@ -57,6 +57,12 @@ def reduce_price_versions(per_fetch: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("fetched_at"))
 
 
+def traded_days(daily: DataFrame) -> DataFrame:
+    """symbol, date and price of the days of a merged history whose adjusted close is a positive number."""
+    return daily.where((F.col("adjusted_close") > 0) & (F.col("adjusted_close") < float("inf"))) \
+        .select("symbol", "date", F.col("adjusted_close").alias("price"))
+
+
 def price_history_quality(prices: DataFrame) -> DataFrame:
     """Per-symbol validation report of downloaded price rows.
 
