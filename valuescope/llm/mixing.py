@@ -2,17 +2,24 @@
 
 Entropy balancing.  Among all document rates whose token total meets each
 source's target, take those closest in relative entropy to "every word once",
-with no rate above ``MOST``.  Each document weighs as many words as it has, so
-the solution, ``rate = min(MOST, exp(tilt))`` with one tilt per source, takes
-long and short documents of a source at the same rate.  The tilts are the solution of the convex dual problem,
-found by Newton steps whose sums Spark takes over all documents.  Rates are
+with no rate above ``MOST``.  Sources differ in their languages, so new source
+weights alone would shift the languages too; a soft constraint therefore draws
+each language towards its share of the words before mixing.
+
+Each document weighs as many words as it has.  The solution is then ``rate =
+min(MOST, level(source) * exp(tilt(language)))``: it depends on source and
+language together, and long and short documents have the same rate.  The
+convex dual is solved by Newton steps over the languages' tilts.  For given
+tilts, every source's level follows from its own words, so Spark works out the
+sources side by side and adds up their gradients and curvatures.  Rates are
 then rounded to whole copies.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,8 +30,11 @@ from valuescope.plans.staging import stage
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MOST = 2
-TOLERANCE = 1e-6
+LEAST_SHARE = 0.01  # of all words: a rarer language counts among the others, so there are at most 100 tilts and one more
+SLACK = 0.1  # how far a language's words may miss their share for a tilt of 1
+TOLERANCE = 1e-9
 MAX_STEPS = 60
+TILT_DECIMALS = 9
 FITTED_DOCS = 512
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -59,39 +69,102 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, share: float = SH
     return ranked.select("source", "source_size", F.least(limit, F.col("weight") * level).alias("target"))
 
 
-def _tilts(histogram: DataFrame, targets: DataFrame, most: float) -> DataFrame:
-    """Solve the dual for every source at once, from counts of documents by source and size."""
-    spark = histogram.sparkSession
-    # All documents are at the highest rate from this tilt on; Newton steps that leave the bracket halve it.
-    ceiling = F.lit(math.log(most) * (1 + 1e-9))
-    shapes = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("docs")).alias("words"))
-    # A source that takes all it can is solved from the start; Newton steps would only creep up to the ceiling.
-    start = F.when(F.col("target") >= F.col("words") * float(most) * (1 - TOLERANCE), ceiling).otherwise(0.0)
-    state = _join_source(shapes, targets).select(
-        "source", "target", start.alias("tilt"), F.lit(-700.0).alias("low"), ceiling.alias("high"))
-    state = stage(spark, state, "tilts")
+def _common_languages(rows: DataFrame) -> list[str]:
+    """The languages with ``LEAST_SHARE`` of all words or more, by name."""
+    words = stage(rows.sparkSession, rows.groupBy("lang").agg(F.sum("size").alias("words")), "language-sizes")
+    least = (words.agg(F.sum("words")).first()[0] or 0) * LEAST_SHARE
+    common = words.where(F.col("lang").isNotNull() & (F.col("words") > 0) & (F.col("words") >= least))
+    return sorted(r.lang for r in common.select("lang").collect())
 
-    def exact_sum(terms: Column) -> Column:
-        """A sum that doesn't depend on the order of its terms, so that reruns agree."""
-        return F.sum(terms.cast("decimal(28,6)")).cast("double")
 
+def _words_by_language(rows: DataFrame, languages: int) -> DataFrame:
+    """source and words: an array with the source's words in each language, by the number in ``language``."""
+    cells = rows.where("size > 0").groupBy("source", "language").agg(F.sum("size").cast("double").alias("words"))
+    found = F.map_from_entries(F.collect_list(F.struct("language", "words")))
+    return cells.groupBy("source").agg(found.alias("found")).select("source", F.transform(
+        F.sequence(F.lit(0), F.lit(languages)), lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0.0))).alias("words"))
+
+
+def source_rates(words: np.ndarray, target: np.ndarray, tilt: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each source's level, and its rate per language, that meet its target with the given tilts.
+
+    ``words`` has a row per source and a column per language.  The languages
+    with the greatest tilts reach ``most`` first; the level is the one at which
+    those still below it supply the rest of the target.
+    """
+    order = np.argsort(-tilt, kind="stable")
+    pull = np.exp(tilt[order])
+    full = np.cumsum(words[:, order], axis=1) - words[:, order]  # words of the languages before, all at the highest rate
+    below = np.cumsum((words[:, order] * pull)[:, ::-1], axis=1)[:, ::-1]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        levels = (target[:, None] - most * full) / below
+        fits = levels * pull <= most
+    level = np.where(fits.any(axis=1), levels[np.arange(len(words)), fits.argmax(axis=1)], np.inf)
+    return level, np.minimum(most, level[:, None] * np.exp(tilt))
+
+
+def _dual_terms(words: np.ndarray, target: np.ndarray, tilt: np.ndarray, most: float) -> np.ndarray:
+    """These sources' part of the dual: its value, its gradient and its curvature by language, as one array."""
+    level, rate = source_rates(words, target, tilt, most)
+    free = np.where(rate < most, words * rate, 0.0)
+    # A source without free words takes all it can, whatever the tilts are.
+    log_level = np.log(np.where(np.isfinite(level) & (level > 0), level, 1.0))
+    above = np.maximum(log_level[:, None] + tilt - np.log(most), 0.0)
+    value = np.where(np.isfinite(level), (words * rate * (1 + above)).sum(axis=1) - log_level * target, most * words @ tilt)
+    total = np.maximum(free.sum(axis=1), np.finfo(float).tiny)
+    curvature = np.diag(free.sum(axis=0)) - free.T @ (free / total[:, None])
+    return np.concatenate([[value.sum()], (words * rate).sum(axis=0), curvature.ravel()])
+
+
+def language_tilts(sources: DataFrame, most: float) -> np.ndarray:
+    """Solve the dual: the tilt of each language, from source, target and words by language."""
+    def over_sources(terms) -> np.ndarray:
+        def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for rows in batches:
+                if len(rows):
+                    yield pd.DataFrame({"terms": [terms(np.stack(rows["words"]), rows["target"].to_numpy())]})
+
+        sums = sources.select("words", "target").mapInPandas(part, "terms array<double>") \
+            .select(F.posexplode("terms").alias("at", "term")).groupBy("at").agg(F.sum("term").alias("term"))
+        return np.array([r.term for r in sorted(sums.collect())])
+
+    totals = over_sources(lambda words, target: np.append(words.sum(axis=0), target.sum()))
+    if not len(totals):
+        return np.zeros(1)
+    wanted = totals[:-1] / totals[:-1].sum()  # from here on, all sums are shares of the mix
+    n, mix = len(wanted), max(totals[-1], 1.0)
+    scale = np.where(wanted > 0, wanted, 1.0)
+
+    def dual(tilt: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        sums = over_sources(lambda words, target: _dual_terms(words / mix, target / mix, tilt, most))
+        return (sums[0] - wanted @ tilt + SLACK * scale @ tilt ** 2 / 2, sums[1:n + 1] - wanted + SLACK * scale * tilt,
+                sums[n + 1:].reshape(n, n) + np.diag(SLACK * scale))
+
+    tilt = np.zeros(n)
+    value, gradient, curvature = dual(tilt)
     for _ in range(MAX_STEPS):
-        free = F.exp("tilt")
-        sums = _join_source(histogram, state).groupBy("source", "target", "tilt", "low", "high").agg(
-            exact_sum(F.col("docs") * F.col("size") * F.least(free, F.lit(float(most)))).alias("total"),
-            exact_sum(F.when(free < most, F.col("docs") * F.col("size") * free).otherwise(0.0)).alias("slope"))
-        error = F.col("total") - F.col("target")
-        low, high = F.when(error < 0, F.col("tilt")).otherwise(F.col("low")), \
-            F.when(error > 0, F.col("tilt")).otherwise(F.col("high"))
-        newton = F.col("tilt") - F.try_divide(error, F.col("slope"))
-        step = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
-        done = F.abs(error) <= TOLERANCE * F.col("target")
-        state = stage(spark, sums.select("source", "target", F.when(done, F.col("tilt")).otherwise(step)
-                                         .alias("tilt"), low.alias("low"), high.alias("high"), done.alias("done")),
-                      "tilts")
-        if state.where(~F.col("done")).isEmpty():
+        if np.max(np.abs(gradient) / scale) <= TOLERANCE:
             break
-    return state
+        step = np.linalg.solve(curvature, -gradient)
+        while True:
+            ahead = dual(tilt + step)
+            if ahead[0] <= value + 1e-4 * gradient @ step + 1e-12 or np.max(np.abs(step)) < TOLERANCE:
+                break
+            step = step / 2
+        tilt, (value, gradient, curvature) = tilt + step, ahead
+    return np.round(tilt, TILT_DECIMALS)  # the last digits depend on the order of the sums
+
+
+def _rates(sources: DataFrame, tilt: np.ndarray, most: float) -> DataFrame:
+    """source and rates: the rate of the source's documents in each language."""
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                _, rate = source_rates(np.stack(rows["words"]), rows["target"].to_numpy(), tilt, most)
+                yield pd.DataFrame({"source": rows["source"], "rates": list(rate)})
+
+    return sources.select("source", "words", "target").mapInPandas(
+        part, f"source {sources.schema['source'].dataType.simpleString()}, rates array<double>")
 
 
 def _fit_copies(rows: pd.DataFrame) -> pd.DataFrame:
@@ -114,7 +187,9 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     rate, copies (0 to ``most``) and taken (copies times size), and ``row_id`` if
     given: a column with a different whole number in every row.
 
-    Each rate is rounded up or down by a hash of the document's id and text;
+    Documents may have a column ``lang``; without it, or if all are in one
+    language, a source has a single rate.  Null and rare languages count as
+    one.  Each rate is rounded up or down by a hash of the document's id and text;
     rows that repeat both also by their place in the table.  Per source,
     ``FITTED_DOCS`` documents are rounded last, one after the other, so that
     they absorb what the others miss of the target.  Results depend only on
@@ -124,7 +199,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = stage(spark, docs.select("doc_id", "source", size.alias("size"),
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
+    rows = stage(spark, docs.select("doc_id", "source", lang.alias("lang"), size.alias("size"),
                                     F.xxhash64(F.lit(seed), "doc_id", "text").alias("_order"),
                                     (F.col(row_id) if row_id else F.monotonically_increasing_id()).alias("_row")), "sizes")
     repeated = stage(spark, rows.groupBy(F.col("_order").alias("_repeated")).count().where("count > 1").drop("count"), "repeated-rows")
@@ -134,15 +210,14 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
             .withColumn("_order", apart).drop("_repeated")
     sizes = stage(spark, rows.groupBy("source").agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = stage(spark, source_targets(sizes, weights, share, most), "targets")
-    histogram = stage(spark, rows.where("size > 0").groupBy("source", "size").agg(F.count("*").alias("docs")),
-                      "size-counts")
-    tilts = _tilts(histogram, targets, most).select("source", "tilt")
-
-    rate = F.when(F.col("size") == 0, 1.0).otherwise(
-        F.least(F.lit(float(most)), F.exp("tilt")))
-    plan = targets.join(tilts.withColumnRenamed("source", "_tilted"), F.col("source").eqNullSafe(F.col("_tilted")),
-                        "left").drop("_tilted")
-    rated = _join_source(rows, stage(spark, plan, "mix-plan")).withColumn("rate", rate)
+    languages = _common_languages(rows)
+    number = F.array_position(F.array(*[F.lit(name) for name in languages]).cast("array<string>"), F.col("lang"))
+    rows = rows.withColumn("language", F.coalesce(number, F.lit(0)).cast("int"))
+    sources = stage(spark, _join_source(_words_by_language(rows, len(languages)), targets), "source-words")
+    rates = _rates(sources, language_tilts(sources, most), most).withColumnRenamed("source", "_rated")
+    plan = targets.join(rates, F.col("source").eqNullSafe(F.col("_rated")), "left").drop("_rated")
+    rate = F.when(F.col("size") == 0, 1.0).otherwise(F.get("rates", F.col("language")))
+    rated = _join_source(rows, stage(spark, plan, "mix-plan")).withColumn("rate", rate).drop("rates")
     chance = F.pmod(F.xxhash64(F.lit(seed + 1), "_order"), F.lit(1 << 30)) / float(1 << 30)
     rated = rated.withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("int"))
                              .cast("int"))
@@ -168,6 +243,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The documents themselves, each row as often as ``mix_sources`` says; those with no copies go."""
     rows = numbered_documents(docs)
-    copies = mix_sources(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), row_id="row").where("copies > 0")
+    used = [f"doc.{c}" for c in ("doc_id", "source", "text", "lang") if c in docs.columns]
+    copies = mix_sources(rows.select("row", *used), row_id="row").where("copies > 0")
     return rows.join(copies.select("row", "copies"), "row") \
         .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
