@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.builders import T0, docs_frame, document, prices_frame, record
+from valuescope import jobs
 from valuescope.operators import prices as px
 from valuescope.plans import refresh
 from valuescope.sinks import files, jdbc, symbol_tables
@@ -182,6 +183,24 @@ def test_fundamentals_stream_keeps_only_the_newest_download(spark):
     assert stream_refresh.read_rejected(spark, store).count() == 0
 
 
+def _tables_in_folders(spark):
+    """A folder of tables that are stored as several files each, beside a file that isn't part of them."""
+    base = fresh_dir()
+    days = [("A", "2020-03-31", 5.0), ("B", "2020-03-31", 6.0), ("B", "2020-04-01", 7.0)]
+    prices_frame(spark, days).repartition(2).write.parquet(os.path.join(base, "eod_prices.parquet"))
+    docs = docs_frame(spark, [(1, "A.json", T0, _good_doc(1.0)), (2, "B.json", T0, _good_doc(2.0))])
+    docs.repartition(2).write.parquet(os.path.join(base, "fundamental_docs.parquet"))
+    prices_frame(spark, [("C", "2020-03-31", 1.0)]).write.parquet(os.path.join(base, "old_eod_prices.parquet"))
+    return base
+
+
+def test_price_stream_reads_a_table_of_several_files(spark):
+    base = _tables_in_folders(spark)
+    got = jobs.streaming_price_merge(spark, base).collect()
+    assert len(got) == 3
+    assert sorted(map(tuple, got)) == sorted(map(tuple, jobs.merge_price_history(spark, base).collect()))
+
+
 def test_refresh_appends_once_and_reruns_add_nothing(spark):
     docs = docs_frame(spark, [(1, "A.json", T0, _good_doc(1.0)), (2, "B.json", T0, _good_doc(2.0)),
                               (3, "C.json", T0, "{broken")])
