@@ -201,6 +201,13 @@ def test_price_stream_reads_a_table_of_several_files(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, jobs.merge_price_history(spark, base).collect()))
 
 
+def test_fundamentals_stream_reads_a_table_of_several_files(spark):
+    base = _tables_in_folders(spark)
+    got = jobs.streaming_refresh(spark, base)
+    assert got.count() == 6
+    assert sorted(map(str, got.collect())) == sorted(map(str, jobs.fundamentals_wide(spark, base).select(got.columns).collect()))
+
+
 def test_refresh_appends_once_and_reruns_add_nothing(spark):
     docs = docs_frame(spark, [(1, "A.json", T0, _good_doc(1.0)), (2, "B.json", T0, _good_doc(2.0)),
                               (3, "C.json", T0, "{broken")])
