@@ -10,7 +10,7 @@ import pytest
 from tests.builders import docs_frame, document, listings_frame, prices_frame, T0
 from tests.conftest import data_root
 from valuescope import jobs
-from valuescope.operators.comovement import comoving_stocks
+from valuescope.operators.comovement import comoving_stocks, number_of_blocks
 from valuescope.operators.forecasts import forecast_annual_eps
 from valuescope.operators.prices import merge_price_history
 from valuescope.operators.reactions import earnings_reactions
@@ -119,5 +119,10 @@ def test_comoving_stocks_match_all_pairs(spark, block_size):
         assert got[key][0] == peer and got[key][2] == n and math.isclose(got[key][1], correlation, abs_tol=2e-9)
 
 
+def test_returns_of_more_stocks_are_not_sent_more_often():
+    assert number_of_blocks(0) == number_of_blocks(200) == 1
+    assert number_of_blocks(2_000) == number_of_blocks(16_000) == 8
+
+
 def test_comoving_stocks_without_prices(spark):
     assert comoving_stocks(merge_price_history(prices_frame(spark, [])), listings_frame(spark, [("A", "Common Stock")])).count() == 0

@@ -1,14 +1,17 @@
 """Find the stocks whose prices move most closely together.
 
 Every two stocks must be compared over the days that both have, which is a
-matrix product.  Stocks are therefore dealt into blocks, and each task
-multiplies the returns of two blocks with numpy and passes on only the closest
-stocks of each.  A task's memory depends on the block size and not on the
-number of stocks.
+matrix product.  Stocks are therefore dealt into blocks, and each task gets two
+blocks, multiplies their returns with numpy, a tile of stocks at a time, and
+passes on only the closest stocks of each.  A task's memory depends on the
+block size and not on the number of stocks.  Each series is sent once for every
+block, so blocks are as few as keeps all cores busy and a task's memory small.
 """
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -18,7 +21,9 @@ from valuescope.operators.prices import traded_days
 from valuescope.operators.universe import common_stocks
 from valuescope.plans.staging import stage
 
-BLOCK_SIZE = 256
+BLOCK_SIZE = 2048
+TILE_SIZE = 256
+BUSY_BLOCKS = 8  # 36 pairs of blocks
 DAYS_AT_ONCE = 4096
 SMALLEST_DEVIATION = 1e-12
 DECIMALS = 9
@@ -94,6 +99,27 @@ def _closest(names: np.ndarray, peers: np.ndarray, found: np.ndarray, n: np.ndar
     return best[best["correlation"].notna()]
 
 
+def number_of_blocks(stocks: int, block_size: int = BLOCK_SIZE) -> int:
+    """How many blocks to deal stocks into, which is also how often each one's returns are sent."""
+    return max(-(-stocks // block_size), min(-(-stocks // TILE_SIZE), BUSY_BLOCKS), 1)
+
+
+def _tiles(block: pd.DataFrame) -> list[pd.DataFrame]:
+    return [block.iloc[start:start + TILE_SIZE] for start in range(0, len(block), TILE_SIZE)]
+
+
+def _closest_of_tiles(left: pd.DataFrame, right: pd.DataFrame, k: int, min_days: int) -> pd.DataFrame:
+    """The ``k`` closest stocks that each stock of two tiles has in the other, or in its own if both are the same."""
+    found, n = correlations(left, right, min_days)
+    a, b = left["symbol"].to_numpy(), right["symbol"].to_numpy()
+    if left is right:  # each pair is there twice: keep one value for both directions, and no stock with itself
+        above = np.triu(np.ones(found.shape, dtype=bool), 1)
+        found = np.where(above, found, found.T)
+        np.fill_diagonal(found, np.nan)
+        return _closest(a, a, found, n, k)
+    return pd.concat([_closest(a, b, found, n, k), _closest(b, a, found.T, n.T, k)])
+
+
 def comoving_stocks(daily: DataFrame, listings: DataFrame, k: int = 5, min_days: int = 120,
                     block_size: int = BLOCK_SIZE) -> DataFrame:
     """The ``k`` other common stocks whose daily returns correlate most with each stock's own.
@@ -105,7 +131,7 @@ def comoving_stocks(daily: DataFrame, listings: DataFrame, k: int = 5, min_days:
     """
     stocks = daily.join(common_stocks(listings), "symbol", "left_semi")
     series = stage(daily.sparkSession, return_series(stocks), "return-series")
-    blocks = -(-series.count() // block_size) or 1
+    blocks = number_of_blocks(series.count(), block_size)
     block, other = F.pmod(F.xxhash64("symbol"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     dealt = series.withColumn("block", block.cast("int")).withColumn("other", other) \
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
@@ -113,17 +139,10 @@ def comoving_stocks(daily: DataFrame, listings: DataFrame, k: int = 5, min_days:
     def compare(key: tuple, both: pd.DataFrame) -> pd.DataFrame:
         low, high = key
         both = both.sort_values("symbol")
-        left, right = both[both["block"] == low], both[both["block"] == high]
-        if left.empty or right.empty:
-            return pd.DataFrame(columns=["symbol", "peer", "correlation", "n_days"])
-        found, n = correlations(left, right, min_days)
-        a, b = left["symbol"].to_numpy(), right["symbol"].to_numpy()
-        if low == high:  # each pair is there twice: keep one value for both directions, and no stock with itself
-            above = np.triu(np.ones(found.shape, dtype=bool), 1)
-            found = np.where(above, found, found.T)
-            np.fill_diagonal(found, np.nan)
-            return _closest(a, a, found, n, k)
-        return pd.concat([_closest(a, b, found, n, k), _closest(b, a, found.T, n.T, k)])
+        left, right = (_tiles(both[both["block"] == number]) for number in (low, high))
+        pairs = combinations_with_replacement(left, 2) if low == high else product(left, right)
+        found = [_closest_of_tiles(a, b, k, min_days) for a, b in pairs]
+        return pd.concat(found) if found else pd.DataFrame(columns=["symbol", "peer", "correlation", "n_days"])
 
     found = dealt.select("low", "high", "block", "symbol", "spans", "returns").groupBy("low", "high") \
         .applyInPandas(compare, FOUND)
