@@ -35,6 +35,15 @@ def test_price_reads_only_needed_columns(spark, sf001):
     assert "open" not in schema and "download_id" not in schema and "adjusted_close" in schema
 
 
+@pytest.mark.parametrize("name", [
+    "scan_prices_csv",
+])
+def test_days_are_merged_without_hash_tables(spark, sf001, name):
+    plan = physical_plan(getattr(jobs, name)(spark, sf001))
+    assert re.search(r"\) SortAggregate\nInput \[\d+\]: \[[^\n]*fetched_at", plan)
+    assert not re.search(r"\) HashAggregate\nInput \[\d+\]: \[[^\n]*fetched_at", plan)
+
+
 def test_screen_scan_prunes_partitions_and_pushes_filters(spark, sf001):
     plan = physical_plan(jobs.scan_for_screen(spark, sf001))
     assert "PartitionFilters: [isnotnull(quarter" in plan and "Yearly" in plan
