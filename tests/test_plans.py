@@ -38,6 +38,7 @@ def test_price_reads_only_needed_columns(spark, sf001):
 @pytest.mark.parametrize("name", [
     "scan_prices_csv",
     "join_price_exact",
+    "screen_backtest",
 ])
 def test_days_are_merged_without_hash_tables(spark, sf001, name):
     plan = physical_plan(getattr(jobs, name)(spark, sf001))
