@@ -39,6 +39,7 @@ def test_price_reads_only_needed_columns(spark, sf001):
     "scan_prices_csv",
     "join_price_exact",
     "screen_backtest",
+    "daily_valuations",
 ])
 def test_days_are_merged_without_hash_tables(spark, sf001, name):
     plan = physical_plan(getattr(jobs, name)(spark, sf001))
