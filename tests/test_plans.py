@@ -40,6 +40,7 @@ def test_price_reads_only_needed_columns(spark, sf001):
     "join_price_exact",
     "screen_backtest",
     "daily_valuations",
+    "ingest_price_payloads",
 ])
 def test_days_are_merged_without_hash_tables(spark, sf001, name):
     plan = physical_plan(getattr(jobs, name)(spark, sf001))
