@@ -41,6 +41,7 @@ def test_price_reads_only_needed_columns(spark, sf001):
     "screen_backtest",
     "daily_valuations",
     "ingest_price_payloads",
+    "merge_price_history",
 ])
 def test_days_are_merged_without_hash_tables(spark, sf001, name):
     plan = physical_plan(getattr(jobs, name)(spark, sf001))
