@@ -5,6 +5,7 @@ import re
 import pytest
 
 from valuescope import jobs
+from valuescope.operators import prices
 from valuescope.plans import wide
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "BatchEvalPython", "ArrowEvalPython",
@@ -49,6 +50,15 @@ def test_days_are_merged_without_hash_tables(spark, sf001, name):
     assert not re.search(r"\) HashAggregate\nInput \[\d+\]: \[[^\n]*fetched_at", plan)
 
 
+def test_candidate_days_are_not_sent_to_every_task(spark):
+    some = spark.range(3)  # Spark knows how small this is
+    periods = some.selectExpr("string(id) AS symbol", "date_add(DATE'2020-03-31', int(id)) AS date")
+    daily = some.selectExpr("string(id) AS symbol", "date_add(DATE'2020-03-30', int(id)) AS date", "7.0D AS adjusted_close")
+    plan = physical_plan(prices.join_price_asof(periods, daily))
+    inner = re.findall(r"\) (\w+Join)\n(?:[^\n]+\n)*?Join type: Inner", plan)
+    assert inner == ["SortMergeJoin"]
+
+
 def test_screen_scan_prunes_partitions_and_pushes_filters(spark, sf001):
     plan = physical_plan(jobs.scan_for_screen(spark, sf001))
     assert "PartitionFilters: [isnotnull(quarter" in plan and "Yearly" in plan
