@@ -59,6 +59,15 @@ def test_candidate_days_are_not_sent_to_every_task(spark):
     assert inner == ["SortMergeJoin"]
 
 
+@pytest.mark.parametrize("name", ["fundamentals_wide", "screen_backtest"])
+def test_price_rows_are_not_sorted_to_find_the_wanted_days(spark, sf001, name):
+    t = jobs.Tables(spark, sf001)
+    df = jobs.screen_backtest(spark, sf001) if name == "screen_backtest" else wide.fundamentals_wide(t.rows, t.eod_prices)
+    semi_join_on_days = r"\) (\w+Join)\nLeft keys \[\d+\]: \[[^\]]*trade_date[^\n]*\n(?:[^\n]+\n)*?Join type: LeftSemi"
+    joins = re.findall(semi_join_on_days, physical_plan(df))
+    assert joins and set(joins) == {"ShuffledHashJoin"}
+
+
 def test_screen_scan_prunes_partitions_and_pushes_filters(spark, sf001):
     plan = physical_plan(jobs.scan_for_screen(spark, sf001))
     assert "PartitionFilters: [isnotnull(quarter" in plan and "Yearly" in plan

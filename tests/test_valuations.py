@@ -65,6 +65,17 @@ def test_backtest_buys_after_filing_and_sells_a_year_later(spark):
     assert early.count() == 0
 
 
+def test_backtest_merges_only_days_on_which_it_may_trade(spark):
+    wide = wide_frame(spark, [report("A", "2019-12-31", "2020-02-28", PE=5.0)])
+    stocks = listings_frame(spark, [("A", "Common Stock"), ("B", "Common Stock")])
+    # Bought from 29 February to 9 March 2020, so sold from 18 February 2021 to 9 March.
+    days = ["2020-02-28", "2020-02-29", "2020-03-09", "2020-03-10", "2021-02-17", "2021-02-18", "2021-03-09", "2021-03-10"]
+    prices = prices_frame(spark, [(s, d, 1.0) for s in "AB" for d in days])
+    near = valuations.prices_for_backtest(prices, wide, stocks)
+    assert sorted((r["symbol"], r["trade_date"]) for r in near.collect()) == [
+        ("A", "2020-02-29"), ("A", "2020-03-09"), ("A", "2021-02-18"), ("A", "2021-03-09")]
+
+
 def test_restatements_compare_successive_complete_downloads(spark):
     def body(**items):
         return document(bs_q={"2020-03-31": record("2020-03-31", **items)})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from valuescope.functions import finite
 from valuescope.operators.fiscal import DEFAULT_AS_OF
 from valuescope.operators.metrics import peg_column, valuation_ratio_columns, with_eps_growth
-from valuescope.operators.prices import DEFAULT_LOOKBACK_DAYS, join_price_asof
+from valuescope.operators.prices import DEFAULT_LOOKBACK_DAYS, join_price_asof, prices_on_days
 from valuescope.operators.screens import resolve_screens
 from valuescope.operators.universe import common_stocks
 
@@ -50,6 +50,20 @@ def daily_valuations(wide: DataFrame, daily: DataFrame, listings: DataFrame) ->
         finite(c).alias(c) for c in ("Price", "marketCapitalization", "PE", "PB", "dividendYield", "PEG")])
 
 
+def prices_for_backtest(prices: DataFrame, wide: DataFrame, listings: DataFrame,
+                        window_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """The raw price rows of days on which ``screen_backtest`` may buy or sell.
+
+    These are about thirty days a report, so most days drop out before the
+    price rows are merged.
+    """
+    first, last = F.date_add("known_on", 1), F.date_add("known_on", window_days)
+    buy = F.sequence(first, last)
+    sell = F.sequence(F.date_sub(F.add_months(first, 12), window_days), F.add_months(last, 12))
+    known = filed_annual_reports(wide, listings).select("symbol", "known_on").distinct()
+    return prices_on_days(prices, known.select("symbol", F.explode(F.array_union(buy, sell)).alias("date")))
+
+
 def screen_backtest(wide: DataFrame, daily: DataFrame, listings: DataFrame, as_of: dt.date = DEFAULT_AS_OF,
                     filters=None, positive_only: bool = False, window_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """One-year returns after annual reports, by entry year and by whether the report passed the screens.
@@ -67,7 +81,7 @@ def screen_backtest(wide: DataFrame, daily: DataFrame, listings: DataFrame, as_o
 
     ahead = F.explode(F.sequence(F.lit(1), F.lit(window_days)))
     entries = reports.withColumn("ahead", ahead).withColumn("date", F.date_add("known_on", F.col("ahead"))) \
-        .join(traded, ["symbol", "date"]).groupBy("symbol", "report_date", "passed") \
+        .hint("merge").join(traded, ["symbol", "date"]).groupBy("symbol", "report_date", "passed") \
         .agg(F.min("date").alias("entry"), F.min_by("adjusted_close", "date").alias("entry_price"))
     due = entries.withColumn("date", F.add_months("entry", 12)).where(F.col("date") <= F.lit(as_of))
     exits = join_price_asof(due, traded, window_days)
